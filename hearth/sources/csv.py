@@ -53,12 +53,15 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     """Write ``df`` as a folder of CSV part files: header line, every field quoted.
 
     One part file per task keeps the write parallel; there is no row-number column.
+    Leading and trailing spaces are kept (the writer trims them by default).
     """
     (
         df.write.mode(mode)
         .option("header", header)
         .option("quoteAll", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )

@@ -102,3 +102,11 @@ WRITE_SALES_CSV_SQL = "SELECT " + ", ".join(
 ) + " FROM price_paid"
 
 
+
+# SQL: complete records among the typed extract lines (twelve required fields, price not NaN).
+COMPLETE_LINE_COUNT_SQL = f"""WITH typed AS ({INGEST_EXTRACT_FILES_SQL})
+SELECT count(*) AS n_rows FROM typed
+WHERE transaction_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND date IS NOT NULL
+  AND postcode IS NOT NULL AND property_type IS NOT NULL AND new_property IS NOT NULL
+  AND duration IS NOT NULL AND street IS NOT NULL AND locality IS NOT NULL AND town IS NOT NULL
+  AND district IS NOT NULL AND county IS NOT NULL"""

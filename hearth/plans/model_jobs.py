@@ -120,3 +120,11 @@ def compare_classifiers_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_validate_five_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three classifiers ranked by mean accuracy over five folds."""
     return _compare(spark, tables_dir, 5)
+
+
+def train_saved_classifier(spark: SparkSession, tables_dir: str, model_path: str, max_iterations: int = 50) -> None:
+    """Fit a logistic-regression scoring pipeline on all complete sales and save it at ``model_path``."""
+    sales = complete_sales(spark, tables_dir).select(KEY, LABEL, *NUMERIC_FEATURES, *FEATURE_COLUMNS)
+    pipeline = classify.scoring_pipeline(cut_lineage(sales), LABEL, NUMERIC_FEATURES, FEATURE_COLUMNS,
+                                         classify.logistic_regression(max_iterations))
+    pipeline.write().overwrite().save(model_path)

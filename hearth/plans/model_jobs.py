@@ -27,7 +27,12 @@ MODELS = {
 
 def model_table(spark: SparkSession, tables_dir: str, k: int = CV_FOLDS) -> DataFrame:
     """``transaction_id, property_type, features, split, fold`` for every complete sale."""
-    sales = complete_sales(spark, tables_dir).select(KEY, LABEL, *NUMERIC_FEATURES, *FEATURE_COLUMNS)
+    return model_table_of(complete_sales(spark, tables_dir), k)
+
+
+def model_table_of(sales: DataFrame, k: int = CV_FOLDS) -> DataFrame:
+    """The materialised feature table of cleaned ``sales``, with split and fold columns."""
+    sales = sales.select(KEY, LABEL, *NUMERIC_FEATURES, *FEATURE_COLUMNS)
     levels = encoding.learn_levels(sales, FEATURE_COLUMNS)
     table = encoding.assemble_features(sales, levels, NUMERIC_FEATURES, FEATURE_COLUMNS)
     table = sampling.random_split(table, SPLIT_WEIGHTS, KEY, SEED)

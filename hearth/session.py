@@ -39,8 +39,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used before iterative work (many model fits over one table) so that a lost
     executor re-reads checkpoint files instead of recomputing the whole lineage.
+    A table with fewer partitions than the cluster has cores (a small input read
+    from few files) is first spread over all cores, since every later pass of an
+    iterative fit would otherwise leave most of them idle; larger tables keep
+    their partitioning.
     """
     checkpoint_dir(df.sparkSession)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     return df.checkpoint(eager=True)
 
 

@@ -63,35 +63,99 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -
     return df.limit(n)
 
 
+def _sort_projections(df: DataFrame, col: str, chunks: int = 16) -> list[Column]:
+    """Numeric columns whose lexicographic order is the order of ``col``.
+
+    Numbers, dates and timestamps project to one double. Text projects to
+    successive 6-byte chunks of its UTF-8 bytes (48 bits, exact in a double);
+    byte order of UTF-8 is code-point order, so comparing chunk by chunk
+    compares the strings.
+    """
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, T.StringType):
+        raw = F.encode(F.col(col), "UTF-8")
+        out = []
+        for i in range(chunks):
+            part = F.substring(raw, 6 * i + 1, 6)
+            padded = F.concat(part, F.unhex(F.lit("00" * 6)))
+            out.append(F.conv(F.hex(F.substring(padded, 1, 6)), 16, 10).cast("double"))
+        return out
+    if isinstance(dtype, (T.TimestampType, T.DateType, T.TimestampNTZType)):
+        return [F.unix_micros(F.col(col).cast("timestamp")).cast("double")]
+    return [F.col(col).cast("double")]
+
+
 def first_n_rows(
     df: DataFrame,
     n: int,
     order_by: Sequence[str],
     position: str = "position",
     accuracy: int = 10_000,
+    max_candidates: int | None = None,
 ) -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order, numbered 1..n in ``position``.
+    """The first ``n`` rows in ``order_by`` order (ascending, nulls last), numbered 1..n.
 
     A plain sorted limit funnels ``n`` rows from every input partition into one
-    task. Instead, an approximate quantile of the leading sort key (rank error at
-    most ``total / accuracy``) gives a threshold that is guaranteed to keep at
-    least ``n`` rows and at most about ``n + 3 * total / accuracy``; only those
-    rows are sorted and numbered. The leading key must be numeric, a date or a
-    timestamp.
+    task. Instead the input is narrowed to about ``2n`` candidate rows first:
+    an approximate quantile of the leading sort key (rank error at most
+    ``rows / accuracy``) gives a cut that keeps at least the rows still needed;
+    rows before the cut are in, and if the rows equal to the cut are too many
+    (one key value holding a large share of the input), the cut moves on to the
+    next sort key within that group. Only the candidates are then sorted and
+    numbered. Each narrowing step is one aggregation over shrinking data.
     """
-    lead = order_by[0]
-    total = df.count()
-    candidates = df
-    if total > n:
-        p = min(1.0, n / total + 3.0 / accuracy)
-        if p < 1.0:
-            key = F.col(lead)
-            numeric = key.cast("timestamp").cast("double") if isinstance(
-                df.schema[lead].dataType, (T.TimestampType, T.DateType, T.TimestampNTZType)
-            ) else key.cast("double")
-            cut = df.agg(F.percentile_approx(numeric, F.lit(p), F.lit(accuracy))).first()[0]
-            if cut is not None:
-                candidates = df.filter(numeric <= F.lit(cut))
+    cap = max_candidates or (2 * n + 100_000)
+    keys = []
+    for c in order_by:
+        # A null flag first puts nulls last within each key.
+        if df.schema[c].nullable:
+            keys.append(F.col(c).isNull().cast("double"))
+        keys += [F.coalesce(p, F.lit(0.0)) for p in _sort_projections(df, c)]
+    base = df
+    total = base.count()
+    if total <= cap:
+        candidates = base
+    else:
+        kept = F.lit(False)
+        tie = F.lit(True)
+        need = n
+        kept_rows = 0
+        for j, key in enumerate(keys):
+            pool = base.filter(tie)
+            pool_rows = pool.count() if j else total
+            done = False
+            while True:
+                if kept_rows + pool_rows <= cap:
+                    done = True
+                    break
+                p = min(1.0, need / pool_rows + 3.0 / accuracy)
+                stats = pool.agg(F.percentile_approx(key, F.lit(p), F.lit(accuracy)).alias("c")).first()
+                cut = stats["c"]
+                counts = pool.agg(F.count_if(key < F.lit(cut)).alias("lt"),
+                                  F.count_if(key == F.lit(cut)).alias("eq")).first()
+                lt, eq = counts["lt"], counts["eq"]
+                if lt >= need:
+                    # The cut overshot: everything needed lies below it.
+                    tie = tie & (key < F.lit(cut))
+                    pool = base.filter(tie)
+                    pool_rows = lt
+                    continue
+                if kept_rows + lt + eq <= cap:
+                    tie = tie & (key <= F.lit(cut))
+                    done = True
+                    break
+                kept = kept | (tie & (key < F.lit(cut)))
+                kept_rows += lt
+                need -= lt
+                tie = tie & (key == F.lit(cut))
+                break
+            if done:
+                break
+        if done:
+            candidates = base.filter(kept | tie)
+        else:
+            # The remaining rows tie on every sort key; any of them may fill the rest.
+            candidates = base.filter(kept).unionByName(base.filter(tie & ~kept).limit(need))
     w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
     ranked = candidates.withColumn(position, F.row_number().over(w).cast("bigint"))
     return ranked.filter(F.col(position) <= F.lit(n))

@@ -72,3 +72,17 @@ def test_first_n_lines_is_a_prefix(spark):
         assert [(r["file_name"], r["line_no"]) for r in cut] == expected[:n]
     lines_only = extracts.first_n_lines(df, 55).orderBy("position").collect()
     assert [r["line"] for r in lines_only][:3] == ["line 0", "line 1", "line 2"]
+
+
+def test_first_n_rows_with_a_dominant_key(spark):
+    import random
+    rng = random.Random(3)
+    # Made-up rows: a third share one date; ids are text, some repeated (copies).
+    rows = [(f"{{ID{rng.randint(0, 10**9):010d}}}", 5 if i % 3 == 0 else rng.randint(0, 40)) for i in range(6000)]
+    rows += rows[:50] + [(None, 3), ("{ZZ}", None)]
+    df = spark.createDataFrame(rows, "k string, d int").repartition(6)
+    brute = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[0] is None, r[0] or ""))
+    for n in (1, 10, 1999, 2500, 6051):
+        got = first_n_rows(df, n, ["d", "k"], accuracy=50, max_candidates=n + 20).orderBy("position").collect()
+        assert [(r["k"], r["d"]) for r in got] == brute[:n]
+        assert [r["position"] for r in got] == list(range(1, n + 1))

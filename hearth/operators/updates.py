@@ -29,6 +29,8 @@ APPLIED = "_batch_month"
 DELETED = "_deleted"
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 64
+# Target size of one stored file; a bucket is written as several files when it is larger.
+FILE_BYTES = 256 * 1024 * 1024
 
 
 def bucket_of(key: Column, n_buckets: int) -> Column:
@@ -70,12 +72,35 @@ def merge_updates(base: DataFrame, updates: DataFrame, key: str = KEY) -> DataFr
     return kept.unionByName(upserts)
 
 
+def _files_per_bucket(df: DataFrame, n_buckets: int) -> int:
+    """Files per bucket so that each written file holds about ``FILE_BYTES`` (from plan statistics)."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= 1 << 60:
+        return 1
+    return max(1, min(4096, size // (n_buckets * FILE_BYTES) + 1))
+
+
+def _write_buckets(rows: DataFrame, path: str, n_buckets: int, key: str, mode: str = "overwrite",
+                   dynamic: bool = False) -> None:
+    """Write rows partitioned by bucket, each bucket spread over enough tasks to keep files bounded.
+
+    Rows of one bucket go to ``files`` tasks chosen by a second hash of the key,
+    so no single task writes a whole bucket of a very large table.
+    """
+    files = _files_per_bucket(rows, n_buckets)
+    spread = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(files))
+    writer = rows.repartition(BUCKET, spread).write.mode(mode).partitionBy(BUCKET)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
 def create_table(base: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS, key: str = KEY) -> None:
     """Write ``base`` (one record per key) as a stored table partitioned by key bucket."""
     rows = base.select(*SALES_COLUMNS).dropDuplicates([key])
     rows = rows.withColumn(APPLIED, F.lit(None).cast("timestamp")).withColumn(DELETED, F.lit(False))
     rows = rows.withColumn(BUCKET, bucket_of(F.col(key), n_buckets))
-    rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    _write_buckets(rows, path, n_buckets, key)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -118,7 +143,8 @@ def merge_into_table(spark: SparkSession, path: str, updates: DataFrame, n_bucke
         F.when(take, F.col(f"u_{BUCKET}")).otherwise(F.col(BUCKET)).alias(BUCKET),
     )
     staging = scratch_path(spark, "merge-staging")
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    _write_buckets(merged, staging, n_buckets, key)
+    # The swap copies the staged buckets as they are: one file per staged file.
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     _remove(spark, staging)

@@ -58,10 +58,14 @@ def distinct_level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def approx_distinct_levels(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-null values per column, in one pass."""
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).cast("bigint").alias(c) for c in cols])
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("approx_distinct")) for c in cols])
-    return wide.select(F.explode(rows).alias("r")).select("r.*")
+    """HyperLogLog++ estimates of distinct non-null values per column, in one pass.
+
+    The columns are stacked and sketched per column name: one sketch per group
+    keeps the generated aggregation code small, where one sketch per column in
+    a single wide aggregate would carry every sketch's registers in one buffer.
+    """
+    long = stack_columns(df, cols)
+    return long.groupBy("column_name").agg(F.approx_count_distinct("level", rsd).cast("bigint").alias("approx_distinct"))
 
 
 def label_distribution(df: DataFrame, label: str) -> DataFrame:

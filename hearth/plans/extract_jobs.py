@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from hearth.functions.parsing import DATE_ONLY_PATTERN, DATE_TIME_PATTERN, DECIMAL_PATTERN
-from hearth.operators import extracts
+from hearth.operators import cleaning, extracts
 from hearth.sales import SALES_COLUMNS, SALES_SCHEMA
 from hearth.session import scratch_path
 from hearth.sources import csv
@@ -41,6 +41,20 @@ def write_sales_csv(spark: SparkSession, tables_dir: str, output_path: str | Non
     return csv.read_typed_csv(spark, out, SALES_SCHEMA, header=True)
 
 
+def read_csv_with_header(spark: SparkSession, tables_dir: str, n: int = 200_000,
+                         output_path: str | None = None) -> DataFrame:
+    """Cut a CSV subset file with a header from the first ``n`` landed lines, then read it by its header.
+
+    The subset holds the typed records of the first ``n`` non-blank lines in
+    landing order, written with a header line; reading takes the column names
+    from the header and infers each column's type.
+    """
+    out = output_path or scratch_path(spark, "subset-csv")
+    first = cleaning.first_n_rows(price_paid_lines(spark, tables_dir), n, extracts.landing_order())
+    csv.write_csv(extracts.parse_lines(first).select(*SALES_COLUMNS), out, header=True)
+    return csv.read_inferred_csv(spark, out)
+
+
 def extract_first_n_lines(spark: SparkSession, tables_dir: str, n: int = 200_000,
                           output_path: str | None = None) -> DataFrame:
     """The first ``n`` extract lines in landing order, also written as one text file."""

@@ -55,3 +55,14 @@ def test_job_matches_sql(spark, data_root, duck, name):
     got = job(spark, folder).collect()
     want = duck(folder).sql(sql).fetchall()
     assert _norm(got) == _norm(want)
+
+
+def test_header_subset_round_trip(spark, data_root, duck):
+    folder = f"{data_root}/sf0.001"
+    df = extract_jobs.read_csv_with_header(spark, folder, n=200)
+    assert df.columns[:3] == ["transaction_id", "price", "date"]
+    assert dict(df.dtypes)["price"] == "double"
+    want = duck(folder).sql("""SELECT count(*) FROM (
+        SELECT line FROM price_paid_lines ORDER BY landed_at, file_name, line_no LIMIT 200)
+        WHERE trim(line) <> ''""").fetchall()[0][0]
+    assert df.count() == want

@@ -41,3 +41,32 @@ def test_running_complete_count(spark, scratch):
     sx.start_complete_count(spark, landing, out, ck).awaitTermination()
     assert spark.read.parquet(out).collect()[0]["n_rows"] == 6
 
+
+
+def test_quarantine_stream_matches_batch(spark, scratch):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/quarantine", f"{scratch}/ck"
+    os.makedirs(landing)
+    df = lines_frame(spark, CSV_LINES + ['"{C1}","5"', "header,line"], "f1.csv")
+    land(df, landing, "f1")
+    sx.start_quarantine(spark, landing, out, ck).awaitTermination()
+    sx.start_quarantine(spark, landing, out, ck).awaitTermination()
+    got = sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(out).collect())
+    want = sorted((r["line_no"], r["reason"]) for r in extracts.split_rejects(df)[0].collect())
+    assert got == want == [(4, "price"), (5, "date"), (9, "field_count"), (10, "field_count")]
+
+
+def test_update_stream_applies_each_arrival_once(spark, scratch):
+    from hearth.operators import updates
+    from hearth.streaming import updates as su
+    from test_updates import EXPECTED, as_map, base, changes
+
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/sales", f"{scratch}/ck"
+    os.makedirs(landing)
+    updates.create_table(base(spark), table, n_buckets=4)
+    rows = changes(spark)
+    land(rows.filter("batch_month < '2001-04-01'"), landing, "a1")
+    su.start_apply_updates(spark, landing, table, ck, n_buckets=4).awaitTermination()
+    land(rows.filter("batch_month >= '2001-04-01'"), landing, "a2")
+    su.start_apply_updates(spark, landing, table, ck, n_buckets=4).awaitTermination()
+    su.start_apply_updates(spark, landing, table, ck, n_buckets=4).awaitTermination()
+    assert as_map(updates.read_table(spark, table)) == EXPECTED

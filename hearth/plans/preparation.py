@@ -134,3 +134,26 @@ MAJORITY_CLASS_BASELINE_SQL = f"""WITH {COMPLETE_SALES_CTE},
 counts AS (SELECT property_type, count(*) AS n FROM complete GROUP BY property_type)
 SELECT property_type AS majority_label, n / (SELECT sum(n) FROM counts) AS accuracy
 FROM counts ORDER BY n DESC, property_type LIMIT 1"""
+
+
+def incomplete_sales_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district (as stored): sales, sales cleaning drops, and the dropped share.
+
+    Shows whether cleaning removes rows unevenly across districts, which would
+    bias what the models learn about them.
+    """
+    sales = price_paid(spark, tables_dir)
+    complete = cleaning.present(sales, REQUIRED_COLUMNS)
+    return sales.groupBy("district").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        F.count_if(~complete).cast("bigint").alias("n_incomplete"),
+    ).withColumn("incomplete_share", (F.col("n_incomplete") / F.col("n_rows")).cast("double"))
+
+
+INCOMPLETE_SALES_BY_DISTRICT_SQL = f"""WITH {COMPLETE_SALES_CTE},
+flagged AS (
+  SELECT p.district, CASE WHEN c.transaction_id IS NULL THEN 1 ELSE 0 END AS dropped
+  FROM price_paid p LEFT JOIN (SELECT DISTINCT transaction_id FROM complete) c ON p.transaction_id = c.transaction_id
+)
+SELECT district, count(*) AS n_rows, sum(dropped)::BIGINT AS n_incomplete, sum(dropped) / count(*) AS incomplete_share
+FROM flagged GROUP BY district"""

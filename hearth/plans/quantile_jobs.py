@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearth.operators import quantiles
 from hearth.plans.common import COMPLETE_SALES_CTE, complete_sales

@@ -50,8 +50,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         df = df.repartition(cores)
     return df.checkpoint(eager=True)
 
-
-def write_and_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path`` and return a DataFrame reading the written files."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)

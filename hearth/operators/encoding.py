@@ -163,20 +163,20 @@ def assemble_features(df: DataFrame, levels: Mapping[str, list[str]], numeric: S
 def unseen_level_report(learn: DataFrame, apply: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: applied rows, applied rows whose value was never learned, and learned levels.
 
-    The learned level table is small (one row per level); the join against the
-    applied rows' values is planned by Spark, which broadcasts it when its
-    measured size allows.
+    Applied values are counted per level first (map-side partial counts, so a
+    level holding a large share of the rows costs nothing extra); the join then
+    pairs two tables of one row per level.
     """
     learned = (
         stack_columns(learn, cols).filter(F.col("level").isNotNull())
         .select("column_name", "level").distinct().withColumn("_seen", F.lit(True))
     )
     block = learned.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("block_size"))
-    applied = stack_columns(apply, cols)
+    applied = stack_columns(apply, cols).groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"))
     tagged = applied.join(learned, ["column_name", "level"], "left")
     report = tagged.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_applied"),
-        F.count_if(F.col("_seen").isNull()).cast("bigint").alias("n_unseen"),
+        F.sum("n").cast("bigint").alias("n_applied"),
+        F.sum(F.when(F.col("_seen").isNull(), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("n_unseen"),
     )
     names = learn.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return (

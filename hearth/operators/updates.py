@@ -47,15 +47,15 @@ def latest_updates(updates: DataFrame, columns: Sequence[str] = SALES_COLUMNS, k
                    order: str = BATCH) -> DataFrame:
     """The valid record of the latest batch per key, with ``n_updates`` distinct batches.
 
-    The records are hash-partitioned by key once; the distinct count and the
-    latest record are then both computed within partitions, so there is a
-    single shuffle (change records rarely repeat, so map-side combining would
-    save little). Copies within a batch are identical, so which one wins does
-    not matter.
+    One shuffle keyed on the transaction id, with map-side partial aggregation:
+    copies of a record collapse before they are shuffled, so a key with very
+    many copies does not overload one task. The distinct batches of a key are
+    kept as a set, bounded by the number of monthly batches. Copies within a
+    batch are identical, so which one wins does not matter.
     """
     rec = F.struct(*[F.col(c) for c in columns if c != key], F.col(order))
-    agg = valid_updates(updates).repartition(key).groupBy(key).agg(
-        F.max_by(rec, F.col(order)).alias("_u"), F.count_distinct(order).cast("bigint").alias("n_updates"))
+    agg = valid_updates(updates).groupBy(key).agg(
+        F.max_by(rec, F.col(order)).alias("_u"), F.size(F.collect_set(order)).cast("bigint").alias("n_updates"))
     return agg.select(key, "_u.*", "n_updates")
 
 

@@ -28,9 +28,14 @@ BATCH = "batch_month"
 APPLIED = "_batch_month"
 DELETED = "_deleted"
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+# Bucket count bounds and the input size one bucket is sized for, when the
+# count is chosen from the data.
+MIN_BUCKETS, MAX_BUCKETS = 8, 8192
+BUCKET_BYTES = 1024 * 1024 * 1024
 # Target size of one stored file; a bucket is written as several files when it is larger.
 FILE_BYTES = 256 * 1024 * 1024
+# Folder beside the data (ignored by Parquet readers) recording the table's bucket count.
+META = "_hearth_table"
 
 
 def bucket_of(key: Column, n_buckets: int) -> Column:
@@ -72,14 +77,25 @@ def merge_updates(base: DataFrame, updates: DataFrame, key: str = KEY) -> DataFr
     return kept.unionByName(upserts)
 
 
-def _files_per_bucket(df: DataFrame, n_buckets: int) -> int:
-    """Files per bucket so that each written file holds about ``FILE_BYTES`` (from plan statistics)."""
+def _plan_bytes(df: DataFrame) -> int | None:
+    """Estimated size of ``df`` from the optimizer's statistics, or None when unknown."""
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= 1 << 60:
+    return None if size >= 1 << 60 else size
+
+
+def _files_per_bucket(df: DataFrame, n_buckets: int) -> int:
+    """Files per bucket so that each written file holds about ``FILE_BYTES``."""
+    size = _plan_bytes(df)
+    if size is None:
         return 1
     return max(1, min(4096, size // (n_buckets * FILE_BYTES) + 1))
 
 
+def table_buckets(spark: SparkSession, path: str) -> int:
+    """The bucket count a stored table was created with."""
+    return int(spark.read.json(f"{path}/{META}").first()["n_buckets"])
+
+
 def _write_buckets(rows: DataFrame, path: str, n_buckets: int, key: str, mode: str = "overwrite",
                    dynamic: bool = False) -> None:
     """Write rows partitioned by bucket, each bucket spread over enough tasks to keep files bounded.
@@ -95,12 +111,23 @@ def _write_buckets(rows: DataFrame, path: str, n_buckets: int, key: str, mode: s
     writer.parquet(path)
 
 
-def create_table(base: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKETS, key: str = KEY) -> None:
-    """Write ``base`` (one record per key) as a stored table partitioned by key bucket."""
+def create_table(base: DataFrame, path: str, n_buckets: int | None = None, key: str = KEY) -> int:
+    """Write ``base`` (one record per key) as a stored table partitioned by key bucket.
+
+    Without ``n_buckets`` the count follows the input size (about one bucket
+    per ``BUCKET_BYTES``). The count is recorded with the table; returns it.
+    """
+    if n_buckets is None:
+        size = _plan_bytes(base)
+        n_buckets = MIN_BUCKETS if size is None else max(MIN_BUCKETS, min(MAX_BUCKETS, size // BUCKET_BYTES))
     rows = base.select(*SALES_COLUMNS).dropDuplicates([key])
     rows = rows.withColumn(APPLIED, F.lit(None).cast("timestamp")).withColumn(DELETED, F.lit(False))
     rows = rows.withColumn(BUCKET, bucket_of(F.col(key), n_buckets))
     _write_buckets(rows, path, n_buckets, key)
+    spark = base.sparkSession
+    spark.createDataFrame([(int(n_buckets),)], "n_buckets int").coalesce(1).write.mode("overwrite").json(
+        f"{path}/{META}")
+    return int(n_buckets)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -119,13 +146,13 @@ def _remove(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def merge_into_table(spark: SparkSession, path: str, updates: DataFrame, n_buckets: int = DEFAULT_BUCKETS,
-                     key: str = KEY) -> int:
+def merge_into_table(spark: SparkSession, path: str, updates: DataFrame, key: str = KEY) -> int:
     """Apply change records to the stored table at ``path`` in place; returns buckets rewritten.
 
     Invalid statuses are ignored. For each key the latest valid update wins
     unless the stored record came from a later batch.
     """
+    n_buckets = table_buckets(spark, path)
     latest = latest_updates(updates).drop("n_updates").withColumn(BUCKET, bucket_of(F.col(key), n_buckets))
     touched = [r[BUCKET] for r in latest.select(BUCKET).distinct().collect()]
     if not touched:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hearth.operators.updates import DEFAULT_BUCKETS, merge_into_table
+from hearth.operators.updates import merge_into_table
 from hearth.sales import UPDATES_SCHEMA
 
 
@@ -16,7 +16,7 @@ def update_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
 
 
 def start_apply_updates(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
-                        n_buckets: int = DEFAULT_BUCKETS, files_per_trigger: int = 1,
+                        files_per_trigger: int = 1,
                         available_now: bool = True) -> StreamingQuery:
     """Merge each arriving micro-batch of change records into the table at ``table_path``.
 
@@ -24,7 +24,7 @@ def start_apply_updates(spark: SparkSession, landing_dir: str, table_path: str,
     so a micro-batch replayed after a restart leaves the table unchanged.
     """
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_into_table(batch.sparkSession, table_path, batch, n_buckets)
+        merge_into_table(batch.sparkSession, table_path, batch)
 
     w = update_stream(spark, landing_dir, files_per_trigger).writeStream.option(
         "checkpointLocation", checkpoint).foreachBatch(merge)

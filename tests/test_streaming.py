@@ -65,8 +65,8 @@ def test_update_stream_applies_each_arrival_once(spark, scratch):
     updates.create_table(base(spark), table, n_buckets=4)
     rows = changes(spark)
     land(rows.filter("batch_month < '2001-04-01'"), landing, "a1")
-    su.start_apply_updates(spark, landing, table, ck, n_buckets=4).awaitTermination()
+    su.start_apply_updates(spark, landing, table, ck).awaitTermination()
     land(rows.filter("batch_month >= '2001-04-01'"), landing, "a2")
-    su.start_apply_updates(spark, landing, table, ck, n_buckets=4).awaitTermination()
-    su.start_apply_updates(spark, landing, table, ck, n_buckets=4).awaitTermination()
+    su.start_apply_updates(spark, landing, table, ck).awaitTermination()
+    su.start_apply_updates(spark, landing, table, ck).awaitTermination()
     assert as_map(updates.read_table(spark, table)) == EXPECTED

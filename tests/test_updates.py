@@ -48,16 +48,16 @@ def test_merge_updates(spark):
 def test_merge_into_table_in_place_is_idempotent(spark, scratch):
     path = f"{scratch}/sales"
     updates.create_table(base(spark), path, n_buckets=4)
-    updates.merge_into_table(spark, path, changes(spark), n_buckets=4)
+    updates.merge_into_table(spark, path, changes(spark))
     assert as_map(updates.read_table(spark, path)) == EXPECTED
-    updates.merge_into_table(spark, path, changes(spark), n_buckets=4)
+    updates.merge_into_table(spark, path, changes(spark))
     assert as_map(updates.read_table(spark, path)) == EXPECTED
 
 
 def test_older_batch_never_overrides_newer(spark, scratch):
     path = f"{scratch}/sales"
     updates.create_table(base(spark), path, n_buckets=4)
-    updates.merge_into_table(spark, path, spark.createDataFrame([rec("T2", 0, "D", 6)], UPDATES_SCHEMA), 4)
+    updates.merge_into_table(spark, path, spark.createDataFrame([rec("T2", 0, "D", 6)], UPDATES_SCHEMA))
     stale = spark.createDataFrame([rec("T2", 250, "C", 2), rec("T3", 310, "C", 2)], UPDATES_SCHEMA)
-    updates.merge_into_table(spark, path, stale, 4)
+    updates.merge_into_table(spark, path, stale)
     assert as_map(updates.read_table(spark, path)) == {"T1": 100.0, "T3": 310.0}

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from hearth.functions.parsing import DATE_ONLY_PATTERN, DATE_TIME_PATTERN, DECIMAL_PATTERN
 from hearth.operators import cleaning, extracts
 from hearth.sales import SALES_COLUMNS, SALES_SCHEMA
@@ -26,12 +25,12 @@ def ingest_extract_files(spark: SparkSession, tables_dir: str, output_path: str
 def csv_parse_rejects(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Extract lines that fail to parse cleanly, with the first failing check as reason.
 
-    Rejects are written to a quarantine table; the passing lines continue unchanged.
+    Rejects go to the quarantine table and the passing lines, unchanged, to the
+    table beside it, in one pass; returns the quarantine table.
     """
     out = quarantine_path or scratch_path(spark, "quarantine")
-    rejects, _passed = extracts.split_rejects(price_paid_lines(spark, tables_dir))
-    rejects.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    rejected, _passed = extracts.quarantine(price_paid_lines(spark, tables_dir), out)
+    return spark.read.parquet(rejected).select("file_name", "line_no", "reason", "line")
 
 
 def write_sales_csv(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:

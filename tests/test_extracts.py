@@ -86,3 +86,14 @@ def test_first_n_rows_with_a_dominant_key(spark):
         got = first_n_rows(df, n, ["d", "k"], accuracy=50, max_candidates=n + 20).orderBy("position").collect()
         assert [(r["k"], r["d"]) for r in got] == brute[:n]
         assert [r["position"] for r in got] == list(range(1, n + 1))
+
+
+def test_quarantine_writes_both_outcomes_once(spark, scratch):
+    lines = CSV_LINES + ["", '"{C1}","5"']
+    df = lines_frame(spark, lines)
+    rejected, passed = extracts.quarantine(df, f"{scratch}/q")
+    bad = sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(rejected).collect())
+    assert bad == [(4, "price"), (5, "date"), (10, "field_count")]
+    good = spark.read.parquet(passed)
+    assert sorted(r["line_no"] for r in good.collect()) == [1, 2, 3, 6, 7, 8]
+    assert {"file_name", "line_no", "line", "landed_at"} <= set(good.columns)

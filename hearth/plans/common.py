@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearth.functions.codes import ordinal_code
 from hearth.operators.cleaning import drop_incomplete, filter_at_most
 from hearth.sales import (
-    OTHER_PROPERTY_TYPE_CODE, PRICE_CAP, PROPERTY_TYPE_CODES, REQUIRED_COLUMNS,
+    OTHER_PROPERTY_TYPE_CODE, PRICE_CAP, PROPERTY_TYPE_CODES, REQUIRED_COLUMNS, SALES_COLUMNS,
 )
 from hearth.sources.tables import price_paid
 
@@ -39,6 +39,12 @@ COMPLETE_SALES_CTE = """complete AS (
     AND county IS NOT NULL
 )"""
 
+# SQL: the 16 register columns, with the date as a plain (UTC wall-clock) timestamp, which is
+# how Spark returns timestamps to Python.
+SALES_SELECT_SQL = ", ".join(
+    "CAST(date AS TIMESTAMP) AS date" if c == "date" else c for c in SALES_COLUMNS
+)
+
 # SQL: the property type code of a complete sale.
 TYPE_CODE_SQL = """CASE property_type WHEN 'D' THEN 0 WHEN 'S' THEN 1 WHEN 'T' THEN 2
     WHEN 'F' THEN 3 WHEN 'O' THEN 4 ELSE 5 END"""

@@ -89,7 +89,8 @@ _PARSED_CTE = f"""parsed AS (
 )"""
 
 INGEST_EXTRACT_FILES_SQL = f"""WITH {_PARSED_CTE}
-SELECT file_name, line_no, f[1] AS transaction_id, {_typed_price('f[2]')} AS price, {_typed_date('f[3]')} AS date,
+SELECT file_name, line_no, f[1] AS transaction_id, {_typed_price('f[2]')} AS price,
+  CAST({_typed_date('f[3]')} AS TIMESTAMP) AS date,
   f[4] AS postcode, f[5] AS property_type, f[6] AS new_property, f[7] AS duration, f[8] AS PAON, f[9] AS SAON,
   f[10] AS street, f[11] AS locality, f[12] AS town, f[13] AS district, f[14] AS county, f[15] AS ppd,
   f[16] AS record_status
@@ -110,7 +111,8 @@ EXTRACT_FIRST_N_LINES_SQL = """SELECT * FROM (
 ) WHERE position <= 200000"""
 
 WRITE_SALES_CSV_SQL = "SELECT " + ", ".join(
-    f"CASE WHEN {c} = '' THEN NULL ELSE {c} END AS {c}" if c not in ("price", "date") else c
+    "CAST(date AS TIMESTAMP) AS date" if c == "date" else
+    c if c == "price" else f"CASE WHEN {c} = '' THEN NULL ELSE {c} END AS {c}"
     for c in SALES_COLUMNS
 ) + " FROM price_paid"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import cleaning, profiling
-from hearth.plans.common import COMPLETE_SALES_CTE, TYPE_CODE_SQL, complete_sales, type_code
+from hearth.plans.common import COMPLETE_SALES_CTE, SALES_SELECT_SQL, TYPE_CODE_SQL, complete_sales, type_code
 from hearth.sales import (
     ADDRESS_COLUMNS, FEATURE_COLUMNS, KEY, LABEL, PRICE_CAP, REQUIRED_COLUMNS, SALES_COLUMNS,
 )
@@ -18,7 +18,7 @@ def drop_incomplete_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complete_sales(spark, tables_dir).select(*SALES_COLUMNS)
 
 
-DROP_INCOMPLETE_SALES_SQL = f"WITH {COMPLETE_SALES_CTE} SELECT * FROM complete"
+DROP_INCOMPLETE_SALES_SQL = f"WITH {COMPLETE_SALES_CTE} SELECT {SALES_SELECT_SQL} FROM complete"
 
 
 def count_complete_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def first_n_sales_by_date(spark: SparkSession, tables_dir: str, n: int = 200_000
 
 FIRST_N_SALES_BY_DATE_SQL = f"""WITH {COMPLETE_SALES_CTE},
 numbered AS (SELECT row_number() OVER (ORDER BY date, transaction_id) AS position, * FROM complete)
-SELECT * FROM numbered WHERE position <= 200000"""
+SELECT position, {SALES_SELECT_SQL} FROM numbered WHERE position <= 200000"""
 
 
 def missing_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:

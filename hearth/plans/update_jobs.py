@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.operators import updates
+from hearth.plans.common import SALES_SELECT_SQL
 from hearth.sales import SALES_COLUMNS
 from hearth.session import scratch_path
 from hearth.sources.tables import price_paid, price_paid_updates
@@ -32,12 +33,16 @@ latest AS (
 )"""
 
 LATEST_UPDATE_PER_TRANSACTION_SQL = f"""WITH {LATEST_CTE}
-SELECT transaction_id, record_status, batch_month, price, property_type, n_updates FROM latest"""
+SELECT transaction_id, record_status, CAST(batch_month AS TIMESTAMP) AS batch_month, price, property_type, n_updates
+FROM latest"""
 
 _COLS = ", ".join(SALES_COLUMNS)
 
 APPLY_PRICE_PAID_UPDATES_SQL = f"""WITH {LATEST_CTE},
-base AS (SELECT DISTINCT {_COLS} FROM price_paid)
-SELECT {_COLS} FROM base WHERE transaction_id NOT IN (SELECT transaction_id FROM latest)
-UNION ALL
-SELECT {_COLS} FROM latest WHERE record_status <> 'D'"""
+base AS (SELECT DISTINCT {_COLS} FROM price_paid),
+merged AS (
+  SELECT {_COLS} FROM base WHERE transaction_id NOT IN (SELECT transaction_id FROM latest)
+  UNION ALL
+  SELECT {_COLS} FROM latest WHERE record_status <> 'D'
+)
+SELECT {SALES_SELECT_SQL} FROM merged"""

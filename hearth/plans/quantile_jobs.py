@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.operators import quantiles
-from hearth.plans.common import COMPLETE_SALES_CTE, complete_sales
+from hearth.plans.common import COMPLETE_SALES_CTE, complete_sales, rounded
 from hearth.sales import QUARTILE_PROBS, SUMMARY_PROBS
 
 
 def price_quantiles_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact interpolated minimum, quartiles and maximum of cleaned prices (before any cap)."""
     q = quantiles.exact_quantiles(complete_sales(spark, tables_dir), "price", SUMMARY_PROBS)
-    return quantiles.quantile_table(spark, q)
+    return rounded(quantiles.quantile_table(spark, q), ["value"])
 
 
 PRICE_QUANTILES_EXACT_SQL = f"""WITH {COMPLETE_SALES_CTE},
 q AS (SELECT quantile_cont(price, [0.0, 0.25, 0.5, 0.75, 1.0]) AS v FROM complete)
-SELECT unnest([0.0, 0.25, 0.5, 0.75, 1.0])::DOUBLE AS prob, unnest(v) AS value FROM q"""
+SELECT unnest([0.0, 0.25, 0.5, 0.75, 1.0])::DOUBLE AS prob, round(unnest(v), 6) AS value FROM q"""
 
 
 def _banded(spark: SparkSession, tables_dir: str, exact: bool) -> DataFrame:

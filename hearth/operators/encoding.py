@@ -25,7 +25,13 @@ MAX_LEVELS = 1_000_000
 
 
 def category_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``column_name, level, level_index, n_rows`` for every distinct value of ``cols``."""
+    """``column_name, level, level_index, n_rows`` for every distinct value of ``cols``.
+
+    Rows are counted per level with map-side partial counts; the numbering
+    window then holds one row per distinct level of a column (not per sale), so
+    its size is the column's cardinality, which ``MAX_LEVELS`` bounds wherever
+    the levels feed a model.
+    """
     w = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("level").asc())
     return level_counts(df, cols).withColumn("level_index", (F.row_number().over(w) - 1).cast("int"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.functions.codes import ordinal_code as _ordinal_code
+from hearth.session import cut_lineage
 
 
 def _is_floating(df: DataFrame, col: str) -> bool:
@@ -85,6 +86,32 @@ def _sort_projections(df: DataFrame, col: str, chunks: int = 16) -> list[Column]
     return [F.col(col).cast("double")]
 
 
+def number_rows(df: DataFrame, order_by: Sequence[str], position: str = "position",
+                rows_per_task: int = 1_000_000) -> DataFrame:
+    """Add ``position`` 1..count in ``order_by`` order (ascending, nulls last).
+
+    Up to ``rows_per_task`` rows are numbered by one window. Above that the rows
+    are range-partitioned on the sort keys and materialised, each partition's
+    row count is fetched (one number per partition), and a row's position is
+    its partition's offset plus its number within the partition, so no task
+    orders more than about ``rows_per_task`` rows.
+    """
+    order = [F.col(c).asc_nulls_last() for c in order_by]
+    total = df.count()
+    parts = max(1, -(-total // rows_per_task))
+    if parts == 1:
+        return df.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    ranged = cut_lineage(df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
+    sizes = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
+    offsets, at = {}, 0
+    for part, count in sizes:
+        offsets[part] = at
+        at += count
+    start = F.element_at(F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]), F.col("_part"))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return ranged.withColumn(position, (start + within).cast("bigint")).drop("_part")
+
+
 def first_n_rows(
     df: DataFrame,
     n: int,
@@ -92,6 +119,7 @@ def first_n_rows(
     position: str = "position",
     accuracy: int = 10_000,
     max_candidates: int | None = None,
+    rows_per_task: int = 1_000_000,
 ) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (ascending, nulls last), numbered 1..n.
 
@@ -102,7 +130,8 @@ def first_n_rows(
     rows before the cut are in, and if the rows equal to the cut are too many
     (one key value holding a large share of the input), the cut moves on to the
     next sort key within that group. Only the candidates are then sorted and
-    numbered. Each narrowing step is one aggregation over shrinking data.
+    numbered (in parallel above ``rows_per_task`` rows, see ``number_rows``).
+    Each narrowing step is one aggregation over shrinking data.
     """
     cap = max_candidates or (2 * n + 100_000)
     keys = []
@@ -156,6 +185,5 @@ def first_n_rows(
         else:
             # The remaining rows tie on every sort key; any of them may fill the rest.
             candidates = base.filter(kept).unionByName(base.filter(tie & ~kept).limit(need))
-    w = Window.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
-    ranked = candidates.withColumn(position, F.row_number().over(w).cast("bigint"))
+    ranked = number_rows(candidates, order_by, position, rows_per_task)
     return ranked.filter(F.col(position) <= F.lit(n))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fixtures import CSV_LINES, lines_frame
 from hearth.operators import extracts
-from hearth.operators.cleaning import drop_incomplete, first_n_rows
+from hearth.operators.cleaning import drop_incomplete, first_n_rows, number_rows
 from hearth.sales import REQUIRED_COLUMNS
 
 
@@ -97,3 +97,17 @@ def test_quarantine_writes_both_outcomes_once(spark, scratch):
     good = spark.read.parquet(passed)
     assert sorted(r["line_no"] for r in good.collect()) == [1, 2, 3, 6, 7, 8]
     assert {"file_name", "line_no", "line", "landed_at"} <= set(good.columns)
+
+
+def test_numbering_in_parallel_matches_one_window(spark):
+    import random
+    rng = random.Random(5)
+    # Made-up keys with repeats and nulls.
+    rows = [(rng.randint(0, 50), rng.choice(["a", "b", None, "c"])) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "d int, k string").repartition(4)
+    brute = sorted(rows, key=lambda r: (r[0], r[1] is None, r[1] or ""))
+    got = number_rows(df, ["d", "k"], rows_per_task=400).orderBy("position").collect()
+    assert [r["position"] for r in got] == list(range(1, 3001))
+    assert [(r["d"], r["k"]) for r in got] == brute
+    cut = first_n_rows(df, 1234, ["d", "k"], max_candidates=1500, rows_per_task=300).orderBy("position").collect()
+    assert [(r["d"], r["k"]) for r in cut] == brute[:1234]

@@ -87,7 +87,7 @@ def _sort_projections(df: DataFrame, col: str, chunks: int = 16) -> list[Column]
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], position: str = "position",
-                rows_per_task: int = 1_000_000) -> DataFrame:
+                rows_per_task: int = 1_000_000, total: int | None = None) -> DataFrame:
     """Add ``position`` 1..count in ``order_by`` order (ascending, nulls last).
 
     Up to ``rows_per_task`` rows are numbered by one window. Above that the rows
@@ -97,7 +97,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str], position: str = "positio
     orders more than about ``rows_per_task`` rows.
     """
     order = [F.col(c).asc_nulls_last() for c in order_by]
-    total = df.count()
+    total = df.count() if total is None else total
     parts = max(1, -(-total // rows_per_task))
     if parts == 1:
         return df.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
@@ -142,8 +142,10 @@ def first_n_rows(
         keys += [F.coalesce(p, F.lit(0.0)) for p in _sort_projections(df, c)]
     base = df
     total = base.count()
+    known = None
     if total <= cap:
         candidates = base
+        known = total
     else:
         kept = F.lit(False)
         tie = F.lit(True)
@@ -185,5 +187,5 @@ def first_n_rows(
         else:
             # The remaining rows tie on every sort key; any of them may fill the rest.
             candidates = base.filter(kept).unionByName(base.filter(tie & ~kept).limit(need))
-    ranked = number_rows(candidates, order_by, position, rows_per_task)
+    ranked = number_rows(candidates, order_by, position, rows_per_task, known)
     return ranked.filter(F.col(position) <= F.lit(n))

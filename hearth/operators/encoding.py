@@ -39,12 +39,16 @@ def category_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def collect_levels(levels: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     """Ordered level lists per column from a ``category_levels`` table (size-checked).
 
-    At most ``MAX_LEVELS + 1`` rows are fetched, so an unexpectedly wide column
-    fails fast instead of flooding the driver.
+    The levels are counted before they are fetched, so an unexpectedly wide
+    column fails fast instead of flooding the driver.
     """
-    rows = levels.select("column_name", "level", "level_index").limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} category levels")
+    levels = levels.select("column_name", "level", "level_index").cache()
+    n = levels.count()
+    if n > MAX_LEVELS:
+        levels.unpersist()
+        raise ValueError(f"{n} category levels exceed the limit of {MAX_LEVELS}")
+    rows = levels.collect()
+    levels.unpersist()
     out: dict[str, list[str]] = {c: [] for c in cols}
     for row in sorted(rows, key=lambda r: (r["column_name"], r["level_index"])):
         out[row["column_name"]].append(row["level"])

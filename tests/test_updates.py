@@ -61,3 +61,34 @@ def test_older_batch_never_overrides_newer(spark, scratch):
     stale = spark.createDataFrame([rec("T2", 250, "C", 2), rec("T3", 310, "C", 2)], UPDATES_SCHEMA)
     updates.merge_into_table(spark, path, stale)
     assert as_map(updates.read_table(spark, path)) == {"T1": 100.0, "T3": 310.0}
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    path = f"{scratch}/sales"
+    # Made-up register of 200 sales spread over 8 buckets.
+    rows = [rec(f"K{i}", 1000 + i) for i in range(200)]
+    updates.create_table(spark.createDataFrame(rows, SALES_SCHEMA), path, n_buckets=8)
+
+    def listing():
+        out = {}
+        for d in sorted(os.listdir(path)):
+            if d.startswith("bucket="):
+                out[d] = sorted(f for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet"))
+        return out
+
+    before = listing()
+    change = spark.createDataFrame([rec("K7", 5, "C", 3)], UPDATES_SCHEMA)
+    touched = change.select(updates.bucket_of(F.col("transaction_id"), 8).alias("b")).collect()[0]["b"]
+    assert updates.merge_into_table(spark, path, change) == 1
+    after = listing()
+    assert set(before) == set(after)
+    for d in before:
+        if d == f"bucket={touched}":
+            assert after[d] != before[d]
+        else:
+            assert after[d] == before[d]
+    assert as_map(updates.read_table(spark, path))["K7"] == 5.0

@@ -46,3 +46,31 @@ def test_mean_fold_accuracy_is_unweighted(spark):
     assert got == {"m": 0.5, "n": 0.5}
     ranked = {r["model"]: r["rank"] for r in metrics.rank_models(metrics.mean_fold_accuracy(scores)).collect()}
     assert ranked == {"m": 1, "n": 1}
+
+
+def brute_metrics(pairs):
+    n = len(pairs)
+    labels = {l for l, _ in pairs}
+    acc = sum(l == p for l, p in pairs) / n
+    wp = wr = wf = 0.0
+    for c in labels:
+        tp = sum(l == c and p == c for l, p in pairs)
+        predicted = sum(p == c for _, p in pairs)
+        support = sum(l == c for l, _ in pairs)
+        prec = tp / predicted if predicted else 0.0
+        rec = tp / support
+        f1 = 2 * prec * rec / (prec + rec) if prec + rec else 0.0
+        wp, wr, wf = wp + prec * support / n, wr + rec * support / n, wf + f1 * support / n
+    return acc, wp, wr, wf
+
+
+def test_metrics_match_brute_force_on_random_pairs(spark):
+    import random
+    rng = random.Random(23)
+    for trial in range(3):
+        # Made-up labels and predictions; "Z" is predicted but never a label.
+        pairs = [(rng.choice("DSTFO"), rng.choice("DSTFZ")) for _ in range(rng.randint(20, 400))]
+        m = metrics.classification_metrics(spark.createDataFrame(pairs, "label string, prediction string")).collect()[0]
+        want = brute_metrics(pairs)
+        got = (m["accuracy"], m["weighted_precision"], m["weighted_recall"], m["weighted_f_measure"])
+        assert got == pytest.approx(want, abs=1e-12)

@@ -43,3 +43,12 @@ def test_design_matrix_and_slot_map(spark):
                     ("t3", 0, 3, 0, 7.0), ("t3", 0, 3, 1, 1.0), ("t3", 0, 3, 2, 1.0)]
     slots = [tuple(r) for r in encoding.slot_map(spark, levels, ["price"], ["new", "dur"]).orderBy("slot").collect()]
     assert slots == [(0, "price", None), (1, "new", "N"), (2, "dur", "F")]
+
+
+def test_type_codes_match_exactly(spark):
+    from hearth.operators.cleaning import ordinal_code
+    from hearth.sales import OTHER_PROPERTY_TYPE_CODE, PROPERTY_TYPE_CODES
+
+    df = spark.createDataFrame([(v,) for v in ["D", "S", "T", "F", "O", "d", " S", "", "X"]], "t string")
+    got = [r["c"] for r in ordinal_code(df, "t", "c", PROPERTY_TYPE_CODES, OTHER_PROPERTY_TYPE_CODE).collect()]
+    assert got == [0, 1, 2, 3, 4, 5, 5, 5, 5]

@@ -32,3 +32,10 @@ def test_folds_and_roles(spark):
     train, test = sampling.fold_train_test(df, 1)
     assert train.count() + test.count() == 8000
     assert test.filter(F.col("fold") != 1).count() == 0
+
+
+def test_three_way_split_shares(spark):
+    df = sampling.random_split(keys(spark, 6000), {"a": 0.5, "b": 0.3, "c": 0.2}, "transaction_id", 7)
+    sizes = {r["split"]: r["n_rows"] for r in sampling.group_sizes(df, "split").collect()}
+    assert set(sizes) == {"a", "b", "c"} and sum(sizes.values()) == 12000
+    assert abs(sizes["b"] / 12000 - 0.3) < 0.04

@@ -14,24 +14,24 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.texts import WordHashes, column, gram_hashes, map_texts, shuffles_freed, without
+from hearth.llm.texts import WordHashes, column, gram_hashes, map_texts, running_least, shuffles_freed, without
 from hearth.session import scratch_path
 
 
 def anchors_of_windows(hashes: np.ndarray, min_words: int) -> np.ndarray:
     """For every window of ``min_words`` words its anchor: the least hash of the short word sequences inside it."""
     size = max(1, min_words // 2 - 1)
-    grams, span = gram_hashes(hashes, size), min_words - size + 1
-    return sliding_window_view(grams, span).min(1) if len(grams) >= span else grams[:0]
+    return running_least(gram_hashes(hashes, size), min_words - size + 1)
 
 
 def candidate_windows(hashes: np.ndarray, shared: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the windows of ``min_words`` words whose anchors are among ``shared``."""
-    starts = np.flatnonzero(np.isin(anchors_of_windows(hashes, min_words), shared))
+    anchors = anchors_of_windows(hashes, min_words)
+    runs = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])) if len(anchors) else np.empty(0, np.int64)
+    starts = np.flatnonzero(np.repeat(np.isin(anchors[runs], shared), np.diff(runs, append=len(anchors))))
     return starts, gram_hashes(hashes, min_words)[starts]
 
 

@@ -83,16 +83,34 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """One 64-bit hash for each run of ``n`` consecutive words."""
+    """One 64-bit hash for each run of ``n`` consecutive words.
+
+    A polynomial of the words' hashes, put together from runs of 1, 2, 4, ... words.
+    """
     count = len(hashes) - n + 1
     if count <= 0:
         return np.empty(0, np.uint64)
-    total = np.zeros(count, np.uint64)
-    for i in range(n):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + count]
+    factor, runs, size, total, done = 0x9E3779B97F4A7C15, hashes, 1, np.zeros(count, np.uint64), 0
+    while size <= n:
+        if n & size:
+            total = total * np.uint64(factor) + runs[done:done + count]
+            done += size
+        if 2 * size <= n:
+            runs = runs[:-size] * np.uint64(factor) + runs[size:]
+        factor, size = factor * factor % 2**64, 2 * size
     return mixed(total)
 
 
+def running_least(values: np.ndarray, n: int) -> np.ndarray:
+    """The least of each ``n`` consecutive values."""
+    if len(values) < n:
+        return values[:0]
+    least, size = values, 1
+    while 2 * size <= n:
+        least, size = np.minimum(least[:-size], least[size:]), 2 * size
+    return np.minimum(least[:len(values) - n + 1], least[n - size:n - size + len(values) - n + 1])
+
+
 _SPACE_AFTER_TEXT = re.compile(r"(?<=\S) ")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.functions.codes import ordinal_code as _ordinal_code
-from hearth.session import cut_lineage
+from hearth.session import checkpoint_dir
 
 
 def _is_floating(df: DataFrame, col: str) -> bool:
@@ -64,46 +64,20 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -
     return df.limit(n)
 
 
-def _sort_projections(df: DataFrame, col: str, chunks: int = 16) -> list[Column]:
-    """Numeric columns whose lexicographic order is the order of ``col``.
-
-    Numbers, dates and timestamps project to one double. Text projects to
-    successive 6-byte chunks of its UTF-8 bytes (48 bits, exact in a double);
-    byte order of UTF-8 is code-point order, so comparing chunk by chunk
-    compares the strings.
-    """
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, T.StringType):
-        raw = F.encode(F.col(col), "UTF-8")
-        out = []
-        for i in range(chunks):
-            part = F.substring(raw, 6 * i + 1, 6)
-            padded = F.concat(part, F.unhex(F.lit("00" * 6)))
-            out.append(F.conv(F.hex(F.substring(padded, 1, 6)), 16, 10).cast("double"))
-        return out
-    if isinstance(dtype, (T.TimestampType, T.DateType, T.TimestampNTZType)):
-        return [F.unix_micros(F.col(col).cast("timestamp")).cast("double")]
-    return [F.col(col).cast("double")]
-
-
 def number_rows(df: DataFrame, order_by: Sequence[str], position: str = "position",
-                rows_per_task: int = 1_000_000, total: int | None = None) -> DataFrame:
+                rows_per_task: int = 1_000_000) -> DataFrame:
     """Add ``position`` 1..count in ``order_by`` order (ascending, nulls last).
 
-    Up to ``rows_per_task`` rows are numbered by one window. Above that the rows
-    are range-partitioned on the sort keys and materialised, each partition's
-    row count is fetched (one number per partition), and a row's position is
-    its partition's offset plus its number within the partition, so no task
-    orders more than about ``rows_per_task`` rows.
+    The rows are range-partitioned on the sort keys and materialised, each partition's
+    row count is fetched (one number per partition), and a row's position is its
+    partition's offset plus its number within the partition.
     """
     order = [F.col(c).asc_nulls_last() for c in order_by]
-    total = df.count() if total is None else total
-    parts = max(1, -(-total // rows_per_task))
-    if parts == 1:
-        return df.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    ranged = cut_lineage(df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()))
+    parts = max(1, -(-df.count() // rows_per_task))
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     sizes = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
-    offsets, at = {}, 0
+    offsets, at = {-1: 0}, 0
     for part, count in sizes:
         offsets[part] = at
         at += count
@@ -112,80 +86,20 @@ def number_rows(df: DataFrame, order_by: Sequence[str], position: str = "positio
     return ranged.withColumn(position, (start + within).cast("bigint")).drop("_part")
 
 
-def first_n_rows(
-    df: DataFrame,
-    n: int,
-    order_by: Sequence[str],
-    position: str = "position",
-    accuracy: int = 10_000,
-    max_candidates: int | None = None,
-    rows_per_task: int = 1_000_000,
-) -> DataFrame:
+def first_n_rows(df: DataFrame, n: int, order_by: Sequence[str], position: str = "position",
+                 accuracy: int = 10_000, rows_per_task: int = 1_000_000) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (ascending, nulls last), numbered 1..n.
 
-    A plain sorted limit funnels ``n`` rows from every input partition into one
-    task. Instead the input is narrowed to about ``2n`` candidate rows first:
-    an approximate quantile of the leading sort key (rank error at most
-    ``rows / accuracy``) gives a cut that keeps at least the rows still needed;
-    rows before the cut are in, and if the rows equal to the cut are too many
-    (one key value holding a large share of the input), the cut moves on to the
-    next sort key within that group. Only the candidates are then sorted and
-    numbered (in parallel above ``rows_per_task`` rows, see ``number_rows``).
-    Each narrowing step is one aggregation over shrinking data.
+    If the leading key is a number, date or timestamp, an approximate quantile of it
+    (rank error at most ``rows / accuracy``) narrows the input first: rows beyond it
+    cannot be among the first ``n``, and all rows equal to it stay. What remains is
+    numbered in parallel, see ``number_rows``.
     """
-    cap = max_candidates or (2 * n + 100_000)
-    keys = []
-    for c in order_by:
-        # A null flag first puts nulls last within each key.
-        if df.schema[c].nullable:
-            keys.append(F.col(c).isNull().cast("double"))
-        keys += [F.coalesce(p, F.lit(0.0)) for p in _sort_projections(df, c)]
-    base = df
-    total = base.count()
-    known = None
-    if total <= cap:
-        candidates = base
-        known = total
-    else:
-        kept = F.lit(False)
-        tie = F.lit(True)
-        need = n
-        kept_rows = 0
-        for j, key in enumerate(keys):
-            pool = base.filter(tie)
-            pool_rows = pool.count() if j else total
-            done = False
-            while True:
-                if kept_rows + pool_rows <= cap:
-                    done = True
-                    break
-                p = min(1.0, need / pool_rows + 3.0 / accuracy)
-                stats = pool.agg(F.percentile_approx(key, F.lit(p), F.lit(accuracy)).alias("c")).first()
-                cut = stats["c"]
-                counts = pool.agg(F.count_if(key < F.lit(cut)).alias("lt"),
-                                  F.count_if(key == F.lit(cut)).alias("eq")).first()
-                lt, eq = counts["lt"], counts["eq"]
-                if lt >= need:
-                    # The cut overshot: everything needed lies below it.
-                    tie = tie & (key < F.lit(cut))
-                    pool = base.filter(tie)
-                    pool_rows = lt
-                    continue
-                if kept_rows + lt + eq <= cap:
-                    tie = tie & (key <= F.lit(cut))
-                    done = True
-                    break
-                kept = kept | (tie & (key < F.lit(cut)))
-                kept_rows += lt
-                need -= lt
-                tie = tie & (key == F.lit(cut))
-                break
-            if done:
-                break
-        if done:
-            candidates = base.filter(kept | tie)
-        else:
-            # The remaining rows tie on every sort key; any of them may fill the rest.
-            candidates = base.filter(kept).unionByName(base.filter(tie & ~kept).limit(need))
-    ranked = number_rows(candidates, order_by, position, rows_per_task, known)
-    return ranked.filter(F.col(position) <= F.lit(n))
+    lead, rows = F.col(order_by[0]), df
+    if isinstance(df.schema[order_by[0]].dataType, (T.NumericType, T.DateType, T.TimestampType)):
+        total = df.agg(F.count(lead).alias("n")).first()["n"]
+        if total > n:
+            cut = df.select(F.percentile_approx(lead, F.lit(min(1.0, n / total + 2.0 / accuracy)), F.lit(accuracy)).alias("cut"))
+            below = df.join(F.broadcast(cut), lead <= F.col("cut")).drop("cut")
+            rows = below if below.count() >= n else df
+    return number_rows(rows, order_by, position, rows_per_task).filter(F.col(position) <= F.lit(n))

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,9 +88,21 @@ def one_hot(df: DataFrame, cols: Sequence[str], in_suffix: str = "_encoded",
     The encoder reads the category counts from the index columns' metadata, so
     fitting it does not scan the data.
     """
-    enc = OneHotEncoder(inputCols=[c + in_suffix for c in cols],
-                        outputCols=[c + out_suffix for c in cols], dropLast=True)
-    return enc.fit(df).transform(df)
+    several, single = by_levels(df, [c + in_suffix for c in cols])
+    names = {c + in_suffix: c + out_suffix for c in cols}
+    if several:
+        enc = OneHotEncoder(inputCols=several, outputCols=[names[c] for c in several], dropLast=True)
+        df = enc.fit(df).transform(df)
+    return df.withColumns({names[c]: array_to_vector(F.array().cast("array<double>")) for c in single})
+
+
+def by_levels(df: DataFrame, index_cols: Sequence[str]) -> tuple[list[str], list[str]]:
+    """Index columns with several levels, and those with one, whose indicator has no slot.
+
+    The levels are read from the metadata that a string indexer leaves.
+    """
+    counts = {c: len(df.schema[c].metadata.get("ml_attr", {}).get("vals", [None, None])) for c in index_cols}
+    return [c for c in index_cols if counts[c] > 1], [c for c in index_cols if counts[c] <= 1]
 
 
 def one_hot_long(df: DataFrame, levels: Mapping[str, list[str]], cols: Sequence[str],
@@ -167,11 +180,13 @@ def assemble_features(df: DataFrame, levels: Mapping[str, list[str]], numeric: S
     indexed = index_categories(df, levels, cols, "__idx", handle_invalid=unseen)
     # With "keep" the indexer gives an unseen value the extra index n (one past the
     # learned levels); dropping that last category makes its block all zeros.
-    enc = OneHotEncoder(inputCols=[c + "__idx" for c in cols], outputCols=[c + "__vec" for c in cols],
-                        dropLast=True)
-    encoded = enc.fit(indexed).transform(indexed)
-    assembler = VectorAssembler(inputCols=[*numeric, *[c + "__vec" for c in cols]], outputCol=out)
-    return assembler.transform(encoded).drop(*[c + "__idx" for c in cols], *[c + "__vec" for c in cols])
+    # A column with one level has no slot, so it is left out.
+    several, _ = by_levels(indexed, [c + "__idx" for c in cols])
+    blocks = [c.removesuffix("__idx") + "__vec" for c in several]
+    if several:
+        indexed = OneHotEncoder(inputCols=several, outputCols=blocks, dropLast=True).fit(indexed).transform(indexed)
+    assembler = VectorAssembler(inputCols=[*numeric, *blocks], outputCol=out)
+    return assembler.transform(indexed).drop(*[c + "__idx" for c in cols], *blocks)
 
 
 def unseen_level_report(learn: DataFrame, apply: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -86,3 +86,33 @@ def majority_class(df: DataFrame, label: str) -> DataFrame:
         F.min_by(F.col(label), F.struct(-F.col("n"), F.col(label))).alias("majority_label"),
         (F.max("n") / F.sum("n")).cast("double").alias("accuracy"),
     )
+
+
+# What a text column's values look like, from the narrowest type to the widest.
+TEXT_TYPES = {
+    "integer": r"^[+-]?[0-9]+$",
+    "double": r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$",
+}
+
+
+def text_columns(df: DataFrame) -> DataFrame:
+    """``position, column_name, data_type, n_values, n_missing`` of each text column of ``df``.
+
+    ``data_type`` is the narrowest of ``TEXT_TYPES`` that all values have, else string;
+    a date must also exist in the calendar.
+    """
+    def fits(value, kind):
+        return value.rlike(TEXT_TYPES[kind]) & (value.try_cast("timestamp").isNotNull() if kind == "timestamp" else F.lit(True))
+
+    parts = []
+    for i, c in enumerate(df.columns):
+        value = F.col(f"`{c}`")
+        kinds = [F.count_if(fits(value, kind)).alias(kind) for kind in TEXT_TYPES]
+        parts.append(F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
+                              F.count(value).alias("n_values"), F.count_if(value.isNull()).alias("n_missing"), *kinds))
+    found = df.agg(F.array(*parts).alias("columns")).select(F.inline("columns"))
+    kind = F.lit("string")
+    for name in reversed(TEXT_TYPES):
+        kind = F.when((F.col(name) == F.col("n_values")) & (F.col("n_values") > 0), name).otherwise(kind)
+    return found.select("position", "column_name", kind.alias("data_type"), "n_values", "n_missing")

@@ -18,15 +18,6 @@ def complete_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_incomplete(price_paid(spark, tables_dir), REQUIRED_COLUMNS)
 
 
-# Decimal places of reported computed values (shares, metrics, interpolated quantiles).
-REPORT_PLACES = 6
-
-
-def rounded(df: DataFrame, cols, places: int = REPORT_PLACES) -> DataFrame:
-    """``df`` with the computed double columns ``cols`` rounded for reporting."""
-    return df.withColumns({c: F.round(F.col(c), places) for c in cols})
-
-
 def type_code(col: str = "property_type"):
     """Numeric property type code for clustering (exact text match)."""
     return ordinal_code(F.col(col), PROPERTY_TYPE_CODES, OTHER_PROPERTY_TYPE_CODE)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearth.functions.parsing import DATE_ONLY_PATTERN, DATE_TIME_PATTERN, DECIMAL_PATTERN
-from hearth.operators import cleaning, extracts
-from hearth.sales import SALES_COLUMNS, SALES_SCHEMA
+from hearth.operators import cleaning, extracts, profiling
+from hearth.sales import REQUIRED_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
 from hearth.session import scratch_path
 from hearth.sources import csv
 from hearth.sources.tables import price_paid, price_paid_lines
@@ -40,16 +41,45 @@ def write_sales_csv(spark: SparkSession, tables_dir: str, output_path: str | Non
     return csv.read_typed_csv(spark, out, SALES_SCHEMA, header=True)
 
 
-def read_csv_with_header(spark: SparkSession, tables_dir: str, n: int = 200_000,
+def load_register(spark: SparkSession, csv_path: str, output_path: str | None = None) -> DataFrame:
+    """Load a headerless CSV register (a file or folder) and store its complete sales as a typed table.
+
+    Lines are typed as landed extract lines are; header lines drop out, since their
+    price is no number. The other jobs read the stored table as ``price_paid``.
+    """
+    out = output_path or scratch_path(spark, "register")
+    lines = spark.read.option("recursiveFileLookup", True).text(csv_path)
+    sales = cleaning.drop_incomplete(extracts.parse_lines(lines, "value", keep=()), REQUIRED_COLUMNS)
+    sales.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def import_header_csv(spark: SparkSession, csv_path: str, output_path: str | None = None) -> DataFrame:
+    """Store a CSV with a header line as a typed table and report what each of its columns holds.
+
+    All values of a column decide its type: integer, double (NaN included), timestamp or
+    string. An empty field is missing. The report has ``position, column_name, data_type,
+    n_values, n_missing``.
+    """
+    out = output_path or scratch_path(spark, "imported")
+    rows = csv.read_text_csv(spark, csv_path)
+    report = profiling.text_columns(rows)
+    kinds = {r["column_name"]: r["data_type"] for r in report.collect()}
+    rows.select(*[F.col(f"`{c}`").try_cast("bigint" if k == "integer" else k).alias(c) for c, k in kinds.items()]
+                ).write.mode("overwrite").parquet(out)
+    return report
+
+
+def read_csv_with_header(spark: SparkSession, tables_dir: str, n: int | None = None,
                          output_path: str | None = None) -> DataFrame:
-    """Cut a CSV subset file with a header from the first ``n`` landed lines, then read it by its header.
+    """Write the landed records as CSV with a header, then read the files by their header.
 
-    The subset holds the typed records of the first ``n`` non-blank lines in
-    landing order, written with a header line; reading takes the column names
-    from the header and infers each column's type.
+    Takes the records of all landed lines, or with ``n`` of the first ``n`` in landing
+    order; reading takes the column names from the header and infers each column's type.
     """
     out = output_path or scratch_path(spark, "subset-csv")
-    first = cleaning.first_n_rows(price_paid_lines(spark, tables_dir), n, extracts.landing_order())
+    lines = price_paid_lines(spark, tables_dir)
+    first = lines if n is None else cleaning.first_n_rows(lines, n, extracts.landing_order())
     csv.write_csv(extracts.parse_lines(first).select(*SALES_COLUMNS), out, header=True)
     return csv.read_inferred_csv(spark, out)
 
@@ -125,3 +155,6 @@ WHERE transaction_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND
   AND postcode IS NOT NULL AND property_type IS NOT NULL AND new_property IS NOT NULL
   AND duration IS NOT NULL AND street IS NOT NULL AND locality IS NOT NULL AND town IS NOT NULL
   AND district IS NOT NULL AND county IS NOT NULL"""
+
+# SQL: the complete records among the typed extract lines.
+LOAD_REGISTER_SQL = COMPLETE_LINE_COUNT_SQL.replace("count(*) AS n_rows", "* EXCLUDE (file_name, line_no)")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import classify, encoding, metrics, sampling, selection
-from hearth.plans.common import complete_sales, rounded
+from hearth.plans.common import complete_sales
 from hearth.plans.sampling_jobs import SPLIT_WEIGHTS
 from hearth.sales import CV_FOLDS, FEATURE_COLUMNS, KEY, LABEL, NUMERIC_FEATURES, SEED, SWEEP_ITERATIONS
 from hearth.session import cut_lineage
@@ -48,7 +48,7 @@ def _holdout_metrics(spark: SparkSession, tables_dir: str, estimator) -> DataFra
     train, test = _split(model_table(spark, tables_dir))
     model, labels = classify.fit(estimator, train, LABEL)
     scored = classify.predict(model, labels, test)
-    return rounded(metrics.classification_metrics(scored, LABEL, "predicted_label"), metrics.METRIC_NAMES)
+    return metrics.classification_metrics(scored, LABEL, "predicted_label")
 
 
 def fit_logistic_regression(spark: SparkSession, tables_dir: str, max_iterations: int = 50) -> DataFrame:
@@ -83,7 +83,7 @@ def logistic_iteration_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out metrics at iteration limits 3, 6, 10, 50 and 100 on one shared split."""
     train, test = _split(model_table(spark, tables_dir))
     sweep = selection.iteration_sweep(train, test, LABEL, SWEEP_ITERATIONS)
-    return rounded(sweep, metrics.METRIC_NAMES)
+    return sweep
 
 
 def metric_curves_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,18 +104,18 @@ def iteration_sweep_raw_features(spark: SparkSession, tables_dir: str) -> DataFr
     table = encoding.assemble_features(sales, levels, NUMERIC_FEATURES, FEATURE_COLUMNS, unseen="keep")
     table = cut_lineage(table.select(KEY, LABEL, "features", "split"))
     train, test = _split(table)
-    return rounded(selection.iteration_sweep(train, test, LABEL, SWEEP_ITERATIONS), metrics.METRIC_NAMES)
+    return selection.iteration_sweep(train, test, LABEL, SWEEP_ITERATIONS)
 
 
 def cross_validate_classifiers(spark: SparkSession, tables_dir: str, k: int = CV_FOLDS) -> DataFrame:
     """Per-fold hold-out accuracy of logistic regression, random forest and decision tree."""
     table = model_table(spark, tables_dir, k)
-    return rounded(selection.cross_validate(table, LABEL, k, MODELS), ["accuracy"])
+    return selection.cross_validate(table, LABEL, k, MODELS)
 
 
 def _compare(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
     scores = cross_validate_classifiers(spark, tables_dir, k)
-    means = rounded(metrics.mean_fold_accuracy(scores), ["mean_accuracy"])
+    means = metrics.mean_fold_accuracy(scores)
     return metrics.rank_models(means).select("model", "mean_accuracy", "rank")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import cleaning, profiling
 from hearth.plans.common import (
-    COMPLETE_SALES_CTE, REPORT_PLACES, SALES_SELECT_SQL, TYPE_CODE_SQL, complete_sales, rounded, type_code,
+    COMPLETE_SALES_CTE, SALES_SELECT_SQL, TYPE_CODE_SQL, complete_sales, type_code,
 )
 from hearth.sales import (
     ADDRESS_COLUMNS, FEATURE_COLUMNS, KEY, LABEL, PRICE_CAP, REQUIRED_COLUMNS, SALES_COLUMNS,
@@ -119,22 +119,22 @@ def approx_distinct_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned sales per property type with each type's share."""
-    return rounded(profiling.label_distribution(complete_sales(spark, tables_dir), LABEL), ["share"])
+    return profiling.label_distribution(complete_sales(spark, tables_dir), LABEL)
 
 
 LABEL_DISTRIBUTION_SQL = f"""WITH {COMPLETE_SALES_CTE}
-SELECT property_type, count(*) AS n_rows, round(count(*) / sum(count(*)) OVER (), 6) AS share
+SELECT property_type, count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share
 FROM complete GROUP BY property_type"""
 
 
 def majority_class_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of always predicting the most frequent property type."""
-    return rounded(profiling.majority_class(complete_sales(spark, tables_dir), LABEL), ["accuracy"])
+    return profiling.majority_class(complete_sales(spark, tables_dir), LABEL)
 
 
 MAJORITY_CLASS_BASELINE_SQL = f"""WITH {COMPLETE_SALES_CTE},
 counts AS (SELECT property_type, count(*) AS n FROM complete GROUP BY property_type)
-SELECT property_type AS majority_label, round(n / (SELECT sum(n) FROM counts), 6) AS accuracy
+SELECT property_type AS majority_label, n / (SELECT sum(n) FROM counts) AS accuracy
 FROM counts ORDER BY n DESC, property_type LIMIT 1"""
 
 
@@ -149,7 +149,7 @@ def incomplete_sales_by_district(spark: SparkSession, tables_dir: str) -> DataFr
     return sales.groupBy("district").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(~complete).cast("bigint").alias("n_incomplete"),
-    ).withColumn("incomplete_share", F.round((F.col("n_incomplete") / F.col("n_rows")).cast("double"), REPORT_PLACES))
+    ).withColumn("incomplete_share", (F.col("n_incomplete") / F.col("n_rows")).cast("double"))
 
 
 INCOMPLETE_SALES_BY_DISTRICT_SQL = f"""WITH {COMPLETE_SALES_CTE},
@@ -157,5 +157,5 @@ flagged AS (
   SELECT p.district, CASE WHEN c.transaction_id IS NULL THEN 1 ELSE 0 END AS dropped
   FROM price_paid p LEFT JOIN (SELECT DISTINCT transaction_id FROM complete) c ON p.transaction_id = c.transaction_id
 )
-SELECT district, count(*) AS n_rows, sum(dropped)::BIGINT AS n_incomplete, round(sum(dropped) / count(*), 6) AS incomplete_share
+SELECT district, count(*) AS n_rows, sum(dropped)::BIGINT AS n_incomplete, sum(dropped) / count(*) AS incomplete_share
 FROM flagged GROUP BY district"""

@@ -8,13 +8,19 @@ files read back unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearth.functions.parsing import parse_date, parse_price
 from hearth.sales import SALES_SCHEMA
 
 # Microsecond timestamps with an explicit offset, so a round trip is exact in any session time zone.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Doubles with an exponent, as Spark writes large ones.
+EXPONENT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+$"
+# Rows per written file: a file whose fields may hold line breaks cannot be split when it is read.
+ROWS_PER_FILE = 1_000_000
 
 
 def read_typed_csv(
@@ -22,17 +28,30 @@ def read_typed_csv(
 ) -> DataFrame:
     """Read CSV files into a declared schema, with no type inference.
 
-    Fields map by position; bad numbers and dates become null (PERMISSIVE mode),
-    and a doubled quote inside a quoted field stands for one quote.
+    Fields map by position and are read as text first, so numbers and dates follow the
+    register's own rules: a plain or exponent number or NaN, and a date as
+    ``YYYY-MM-DD[ HH:MM]`` or as ``write_csv`` writes it; anything else becomes null. A
+    doubled quote inside a quoted field stands for one quote, and a line break inside
+    quotes belongs to the field.
     """
-    return (
-        spark.read.schema(schema)
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    rows = (
+        spark.read.schema(text)
         .option("header", header)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("mode", "PERMISSIVE")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
+    return rows.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema])
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.DoubleType):
+        return F.coalesce(parse_price(text), F.when(text.rlike(EXPONENT_PATTERN), text.try_cast("double")))
+    if isinstance(kind, T.TimestampType):
+        return F.coalesce(parse_date(text), F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)))
+    return text if isinstance(kind, T.StringType) else text.try_cast(kind)
 
 
 def read_inferred_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
@@ -44,11 +63,18 @@ def read_inferred_csv(spark: SparkSession, path: str, header: bool = True) -> Da
     return (
         spark.read.option("header", header)
         .option("inferSchema", True)
+        .option("multiLine", True)
         .option("escape", '"')
         .csv(path)
     )
 
 
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files with a header line, every column as text and empty fields as null."""
+    rows = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
     """Write ``df`` as a folder of CSV part files: header line, every field quoted.
 
@@ -63,6 +89,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
 

@@ -17,6 +17,7 @@ def test_round_trip_keeps_values(spark, scratch):
         row("{R1}", 100000.0, dt.datetime(2001, 2, 3, 4, 5, 6, 789012), 'THE "OLD" HOUSE, 2', "HIGH ST"),
         row("{R2}", float("nan"), dt.datetime(1995, 1, 1), " 7", "ÅLESUND ROAD "),
         row("{R3}", None, None, "", "x"),
+        row("{R4}", 123456789.0, dt.datetime(1995, 1, 1), "TWO\nLINES", "y"),
     ]
     df = spark.createDataFrame(rows, SALES_SCHEMA)
     path = f"{scratch}/csv"
@@ -46,3 +47,14 @@ def test_inferred_read_takes_header_names(spark, scratch):
     csv.write_csv(df, path, header=True)
     back = csv.read_inferred_csv(spark, path)
     assert dict(back.dtypes) == {"name": "string", "amount": "double"}
+
+
+def test_header_csv_is_imported_by_its_values(spark, scratch):
+    from hearth.plans.extract_jobs import import_header_csv
+    # Made-up records: whole numbers, numbers with NaN, dates, a date that does not exist, no values at all.
+    rows = [("1", "1.5", "2020-01-31", "2020-02-30", None), ("-2", "NaN", "2020-01-31 10:00:00", "2020-01-01", ""), (None, "3", None, " ", None)]
+    csv.write_csv(spark.createDataFrame(rows, "a string, b string, c string, d string, e string"), f"{scratch}/own")
+    got = import_header_csv(spark, f"{scratch}/own", f"{scratch}/typed").orderBy("position").collect()
+    assert [(r["column_name"], r["data_type"], r["n_values"], r["n_missing"]) for r in got] == [
+        ("a", "integer", 2, 1), ("b", "double", 3, 0), ("c", "timestamp", 2, 1), ("d", "string", 3, 0), ("e", "string", 0, 3)]
+    assert dict(spark.read.parquet(f"{scratch}/typed").dtypes) == {"a": "bigint", "b": "double", "c": "timestamp", "d": "string", "e": "string"}

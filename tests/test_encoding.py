@@ -52,3 +52,12 @@ def test_type_codes_match_exactly(spark):
     df = spark.createDataFrame([(v,) for v in ["D", "S", "T", "F", "O", "d", " S", "", "X"]], "t string")
     got = [r["c"] for r in ordinal_code(df, "t", "c", PROPERTY_TYPE_CODES, OTHER_PROPERTY_TYPE_CODE).collect()]
     assert got == [0, 1, 2, 3, 4, 5, 5, 5, 5]
+
+
+def test_column_with_one_level_has_no_slots(spark):
+    df = spark.createDataFrame([("t1", "F", "a", 1.0), ("t2", "F", "b", 2.0)], "k string, one string, two string, price double")
+    levels = encoding.learn_levels(df, ["one", "two"])
+    hot = encoding.one_hot(encoding.index_categories(df, levels, ["one", "two"]), ["one", "two"])
+    assert [len(r["one_encoded2"]) for r in hot.collect()] == [0, 0]
+    rows = encoding.assemble_features(df, levels, ["price"], ["one", "two"]).orderBy("k").collect()
+    assert [list(r["features"].toArray()) for r in rows] == [[1.0, 1.0], [2.0, 0.0]]

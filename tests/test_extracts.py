@@ -83,7 +83,7 @@ def test_first_n_rows_with_a_dominant_key(spark):
     df = spark.createDataFrame(rows, "k string, d int").repartition(6)
     brute = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[0] is None, r[0] or ""))
     for n in (1, 10, 1999, 2500, 6051):
-        got = first_n_rows(df, n, ["d", "k"], accuracy=50, max_candidates=n + 20).orderBy("position").collect()
+        got = first_n_rows(df, n, ["d", "k"], accuracy=50).orderBy("position").collect()
         assert [(r["k"], r["d"]) for r in got] == brute[:n]
         assert [r["position"] for r in got] == list(range(1, n + 1))
 
@@ -109,5 +109,35 @@ def test_numbering_in_parallel_matches_one_window(spark):
     got = number_rows(df, ["d", "k"], rows_per_task=400).orderBy("position").collect()
     assert [r["position"] for r in got] == list(range(1, 3001))
     assert [(r["d"], r["k"]) for r in got] == brute
-    cut = first_n_rows(df, 1234, ["d", "k"], max_candidates=1500, rows_per_task=300).orderBy("position").collect()
+    cut = first_n_rows(df, 1234, ["d", "k"], rows_per_task=300).orderBy("position").collect()
     assert [(r["d"], r["k"]) for r in cut] == brute[:1234]
+
+
+def test_first_n_rows_compares_whole_texts(spark):
+    # Made-up keys that differ only after 100 shared characters.
+    keys = ["x" * 100 + f"{i:04d}" for i in range(1000)]
+    df = spark.createDataFrame([(k,) for k in reversed(keys)], "k string").repartition(4)
+    got = first_n_rows(df, 5, ["k"], rows_per_task=200).orderBy("position").collect()
+    assert [r["k"] for r in got] == keys[:5]
+
+
+def test_quarantine_of_clean_lines_is_an_empty_table(spark, scratch):
+    rejected, passed = extracts.quarantine(lines_frame(spark, CSV_LINES[:2]), f"{scratch}/clean")
+    assert spark.read.parquet(rejected).columns == ["file_name", "line_no", "reason", "line"]
+    assert spark.read.parquet(rejected).count() == 0
+    assert spark.read.parquet(passed).columns == ["file_name", "line_no", "line", "landed_at"]
+
+
+def test_very_long_fields_parse(spark):
+    # Made-up field of commas and doubled quotes, far longer than any address.
+    line = CSV_LINES[0].replace('"HIGH ST"', '"' + 'A, ""B"" ' * 15_000 + '"')
+    assert extracts.split_rejects(lines_frame(spark, [line]))[0].count() == 0
+
+
+def test_register_loads_from_headerless_files(spark, scratch):
+    from hearth.plans.extract_jobs import load_register
+    lines = [*CSV_LINES, CSV_LINES[0].replace(" 00:00", "")]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch}/register")
+    got = load_register(spark, f"{scratch}/register", f"{scratch}/typed")
+    assert sorted(r["transaction_id"] for r in got.collect()) == ["{A1}", "{A1}", "{A2}", "{A6}", "{A7}"]
+    assert got.where("transaction_id = '{A1}'").select("date").distinct().count() == 1

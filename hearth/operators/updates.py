@@ -3,26 +3,29 @@
 A change record adds (A), replaces (C) or deletes (D) one sale. For each
 transaction only the valid record of the latest batch counts.
 
-The stored sales table is Parquet, partitioned by a hash bucket of the
-transaction id. A merge reads only the buckets its updates touch (partition
-pruning), joins them with the latest updates on the key, writes the new bucket
-contents to a staging folder and then swaps them in with dynamic partition
-overwrite; buckets without updates are not rewritten. Each stored row keeps the
-batch month that produced it, and deletes leave a tombstone, so an update never
-overrides a later batch already applied and replaying a batch changes nothing.
+The stored sales table is Parquet, split into buckets by a hash of the
+transaction id. A merge reads only the buckets its updates touch, joins them
+with the latest updates on the key and writes each of them once, to a new
+folder. A manifest beside the data names the folder in which each bucket is
+current; one small file added to it last makes the whole merge visible at once.
+A merge that stops earlier leaves the table as it was. Earlier folders stay
+readable for whoever has them open; none is deleted here.
+
+Each stored row keeps the batch month that produced it, and deletes leave a
+tombstone, so an update never overrides a later batch already applied and
+replaying a batch changes nothing. One merge at a time may run on a table.
 """
 
 from __future__ import annotations
 
-import shutil
+import uuid
 from collections.abc import Sequence
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hearth.sales import KEY, SALES_COLUMNS, VALID_STATUSES
-from hearth.session import scratch_path
+from hearth.sales import KEY, SALES_COLUMNS, SALES_SCHEMA, VALID_STATUSES
 
 BATCH = "batch_month"
 APPLIED = "_batch_month"
@@ -32,10 +35,10 @@ BUCKET = "bucket"
 # count is chosen from the data.
 MIN_BUCKETS, MAX_BUCKETS = 8, 8192
 BUCKET_BYTES = 1024 * 1024 * 1024
-# Target size of one stored file; a bucket is written as several files when it is larger.
-FILE_BYTES = 256 * 1024 * 1024
-# Folder beside the data (ignored by Parquet readers) recording the table's bucket count.
-META = "_hearth_table"
+STORED_SCHEMA = T.StructType([*SALES_SCHEMA.fields, T.StructField(APPLIED, T.TimestampType()),
+                              T.StructField(DELETED, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
+# One row per bucket and merge: the folder that holds the bucket from that version on.
+MANIFEST_SCHEMA = "version long, n_buckets int, bucket int, folder string"
 
 
 def bucket_of(key: Column, n_buckets: int) -> Column:
@@ -64,55 +67,48 @@ def latest_updates(updates: DataFrame, columns: Sequence[str] = SALES_COLUMNS, k
     return agg.select(key, "_u.*", "n_updates")
 
 
-def merge_updates(base: DataFrame, updates: DataFrame, key: str = KEY) -> DataFrame:
-    """The base table with updates applied: adds, replacements and deletions.
-
-    The base is reduced to one record per key; the latest valid update of a key
-    replaces it (A or C) or removes it (D).
-    """
-    base1 = base.select(*SALES_COLUMNS).dropDuplicates([key])
-    latest = latest_updates(updates)
-    kept = base1.join(latest.select(key), key, "left_anti")
-    upserts = latest.filter(F.col("record_status") != F.lit("D")).select(*SALES_COLUMNS)
-    return kept.unionByName(upserts)
-
-
 def _plan_bytes(df: DataFrame) -> int | None:
     """Estimated size of ``df`` from the optimizer's statistics, or None when unknown."""
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return None if size >= 1 << 60 else size
 
 
-def _files_per_bucket(df: DataFrame, n_buckets: int) -> int:
-    """Files per bucket so that each written file holds about ``FILE_BYTES``."""
-    size = _plan_bytes(df)
-    if size is None:
-        return 1
-    return max(1, min(4096, size // (n_buckets * FILE_BYTES) + 1))
+def _manifest(spark: SparkSession, path: str) -> tuple[int, int, dict[int, str]]:
+    """Latest version, bucket count and the current folder of each bucket that has rows."""
+    entries = spark.read.schema(MANIFEST_SCHEMA).json(f"{path}/manifest")
+    current = entries.groupBy("bucket").agg(F.max("version").alias("version"), F.max("n_buckets").alias("n_buckets"),
+                                            F.max_by("folder", "version").alias("folder")).collect()
+    return (max(r["version"] for r in current), max(r["n_buckets"] for r in current),
+            {r["bucket"]: r["folder"] for r in current if r["bucket"] is not None})
 
 
-def table_buckets(spark: SparkSession, path: str) -> int:
-    """The bucket count a stored table was created with."""
-    return int(spark.read.json(f"{path}/{META}").first()["n_buckets"])
+def _publish(spark: SparkSession, path: str, version: int, n_buckets: int, buckets: Sequence[int], folder: str) -> None:
+    """Make ``folder`` current for ``buckets`` by adding one file to the manifest."""
+    entries = [(version, n_buckets, b, folder) for b in buckets] or [(version, n_buckets, None, None)]
+    spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{path}/manifest")
 
 
-def _write_buckets(rows: DataFrame, path: str, n_buckets: int, key: str, mode: str = "overwrite",
-                   dynamic: bool = False) -> None:
-    """Write rows partitioned by bucket, each bucket spread over enough tasks to keep files bounded.
+def _write_buckets(rows: DataFrame, path: str) -> str:
+    """Write rows by bucket to a new folder of the table; returns its name.
 
-    Rows of one bucket go to ``files`` tasks chosen by a second hash of the key,
-    so no single task writes a whole bucket of a very large table.
+    Rebalancing splits a large bucket over several tasks and files by its real size.
     """
-    files = _files_per_bucket(rows, n_buckets)
-    spread = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(files))
-    writer = rows.repartition(BUCKET, spread).write.mode(mode).partitionBy(BUCKET)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    folder = f"data-{uuid.uuid4().hex[:12]}"
+    rows.select(*STORED_SCHEMA.names).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
+    return folder
+
+
+def _read_buckets(spark: SparkSession, path: str, folders: dict[int, str]) -> DataFrame:
+    """Stored rows, tombstones included, of the given buckets, each from its current folder."""
+    if not folders:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    places = [f"{path}/{folder}/{BUCKET}={b}" for b, folder in sorted(folders.items())]
+    stored = T.StructType([f for f in STORED_SCHEMA.fields if f.name != BUCKET])
+    return spark.read.schema(stored).parquet(*places)
 
 
 def create_table(base: DataFrame, path: str, n_buckets: int | None = None, key: str = KEY) -> int:
-    """Write ``base`` (one record per key) as a stored table partitioned by key bucket.
+    """Store ``base``, reduced to one record per key, as a table of key buckets at the unused ``path``.
 
     Without ``n_buckets`` the count follows the input size (about one bucket
     per ``BUCKET_BYTES``). The count is recorded with the table; returns it.
@@ -120,60 +116,40 @@ def create_table(base: DataFrame, path: str, n_buckets: int | None = None, key:
     if n_buckets is None:
         size = _plan_bytes(base)
         n_buckets = MIN_BUCKETS if size is None else max(MIN_BUCKETS, min(MAX_BUCKETS, size // BUCKET_BYTES))
+    spark, n_buckets = base.sparkSession, int(n_buckets)
     rows = base.select(*SALES_COLUMNS).dropDuplicates([key])
     rows = rows.withColumn(APPLIED, F.lit(None).cast("timestamp")).withColumn(DELETED, F.lit(False))
-    rows = rows.withColumn(BUCKET, bucket_of(F.col(key), n_buckets))
-    _write_buckets(rows, path, n_buckets, key)
-    spark = base.sparkSession
-    spark.createDataFrame([(int(n_buckets),)], "n_buckets int").coalesce(1).write.mode("overwrite").json(
-        f"{path}/{META}")
-    return int(n_buckets)
+    folder = _write_buckets(rows.withColumn(BUCKET, bucket_of(F.col(key), n_buckets)), path)
+    written = spark.read.schema(STORED_SCHEMA).parquet(f"{path}/{folder}").select(BUCKET).distinct().collect()
+    _publish(spark, path, 0, n_buckets, [r[BUCKET] for r in written], folder)
+    return n_buckets
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The live records of a stored table (tombstones removed), 16 columns."""
-    return spark.read.parquet(path).filter(~F.col(DELETED)).select(*SALES_COLUMNS)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created."""
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        shutil.rmtree(parsed.path or path, ignore_errors=True)
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    return _read_buckets(spark, path, _manifest(spark, path)[2]).filter(~F.col(DELETED)).select(*SALES_COLUMNS)
 
 
 def merge_into_table(spark: SparkSession, path: str, updates: DataFrame, key: str = KEY) -> int:
-    """Apply change records to the stored table at ``path`` in place; returns buckets rewritten.
+    """Apply change records to the stored table at ``path``; returns the number of buckets rewritten.
 
     Invalid statuses are ignored. For each key the latest valid update wins
     unless the stored record came from a later batch.
     """
-    n_buckets = table_buckets(spark, path)
-    latest = latest_updates(updates).drop("n_updates").withColumn(BUCKET, bucket_of(F.col(key), n_buckets))
-    touched = [r[BUCKET] for r in latest.select(BUCKET).distinct().collect()]
+    version, n_buckets, folders = _manifest(spark, path)
+    touched = [r[0] for r in valid_updates(updates).select(bucket_of(F.col(key), n_buckets)).distinct().collect()]
     if not touched:
         return 0
-    current = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
+    current = _read_buckets(spark, path, {b: folders[b] for b in touched if b in folders})
+    latest = latest_updates(updates)
     u = latest.select(*[F.col(c).alias(f"u_{c}") for c in latest.columns])
     joined = current.join(u, current[key] == u[f"u_{key}"], "full_outer")
     take = F.col(f"u_{key}").isNotNull() & (
         F.col(APPLIED).isNull() | (F.col(f"u_{BATCH}") >= F.col(APPLIED)))
-    cols = [F.when(take, F.col(f"u_{c}")).otherwise(F.col(c)).alias(c) for c in SALES_COLUMNS]
     merged = joined.select(
-        *cols,
+        *[F.when(take, F.col(f"u_{c}")).otherwise(F.col(c)).alias(c) for c in SALES_COLUMNS],
         F.when(take, F.col(f"u_{BATCH}")).otherwise(F.col(APPLIED)).alias(APPLIED),
         F.when(take, F.col("u_record_status") == F.lit("D")).otherwise(F.col(DELETED)).alias(DELETED),
-        F.when(take, F.col(f"u_{BUCKET}")).otherwise(F.col(BUCKET)).alias(BUCKET),
-    )
-    staging = scratch_path(spark, "merge-staging")
-    _write_buckets(merged, staging, n_buckets, key)
-    # The swap copies the staged buckets as they are: one file per staged file.
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    _remove(spark, staging)
+    ).withColumn(BUCKET, bucket_of(F.col(key), n_buckets))
+    _publish(spark, path, version + 1, n_buckets, touched, _write_buckets(merged, path))
     return len(touched)
-

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from hearth.plans import encoding_jobs, extract_jobs, preparation, quantile_jobs, sampling_jobs, update_jobs
+from hearth.plans import encoding_jobs, extract_jobs, market_jobs, preparation, quantile_jobs, sampling_jobs, update_jobs
 
 CASES = {
     "count_complete_sales": (preparation.count_complete_sales, preparation.COUNT_COMPLETE_SALES_SQL),
@@ -24,6 +24,11 @@ CASES = {
     "latest_update_per_transaction": (update_jobs.latest_update_per_transaction,
                                       update_jobs.LATEST_UPDATE_PER_TRANSACTION_SQL),
     "apply_price_paid_updates": (update_jobs.apply_price_paid_updates, update_jobs.APPLY_PRICE_PAID_UPDATES_SQL),
+    "annual_price_report": (market_jobs.annual_price_report, market_jobs.ANNUAL_PRICE_REPORT_SQL),
+    "resold_properties": (market_jobs.resold_properties, market_jobs.RESOLD_PROPERTIES_SQL),
+    "unusual_sale_prices": (market_jobs.unusual_sale_prices, market_jobs.UNUSUAL_SALE_PRICES_SQL),
+    "harmonise_place_names": (market_jobs.harmonise_place_names, market_jobs.HARMONISE_PLACE_NAMES_SQL),
+    "sales_version_history": (market_jobs.sales_version_history, market_jobs.SALES_VERSION_HISTORY_SQL),
 }
 
 

@@ -1,5 +1,8 @@
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from hearth.operators import updates
 from hearth.sales import SALES_COLUMNS, UPDATES_SCHEMA, SALES_SCHEMA
 
@@ -39,13 +42,32 @@ def test_latest_updates(spark):
     assert latest == {"T1": ("C", 2), "T2": ("D", 1), "T4": ("A", 3), "T5": ("C", 1), "T6": ("D", 2)}
 
 
-def test_merge_updates(spark):
-    merged = updates.merge_updates(base(spark), changes(spark))
+def test_stopped_merge_leaves_the_table_and_can_be_replayed(spark, scratch, monkeypatch):
+    path = f"{scratch}/sales"
+    updates.create_table(base(spark), path, n_buckets=4)
+
+    def stop(*_args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(updates, "_publish", stop)
+        updates.merge_into_table(spark, path, changes(spark))
+    assert as_map(updates.read_table(spark, path)) == {"T1": 100.0, "T2": 200.0, "T3": 300.0}
+    updates.merge_into_table(spark, path, changes(spark))
+    merged = updates.read_table(spark, path)
     assert merged.count() == 4 and as_map(merged) == EXPECTED
     assert merged.columns == SALES_COLUMNS
 
 
-def test_merge_into_table_in_place_is_idempotent(spark, scratch):
+def test_merge_into_an_empty_table(spark, scratch):
+    path = f"{scratch}/sales"
+    updates.create_table(base(spark).limit(0), path, n_buckets=4)
+    assert updates.read_table(spark, path).count() == 0
+    updates.merge_into_table(spark, path, changes(spark))
+    assert as_map(updates.read_table(spark, path)) == {k: v for k, v in EXPECTED.items() if k != "T3"}
+
+
+def test_merge_into_table_is_idempotent(spark, scratch):
     path = f"{scratch}/sales"
     updates.create_table(base(spark), path, n_buckets=4)
     updates.merge_into_table(spark, path, changes(spark))
@@ -64,10 +86,6 @@ def test_older_batch_never_overrides_newer(spark, scratch):
 
 
 def test_merge_rewrites_only_touched_buckets(spark, scratch):
-    import os
-
-    from pyspark.sql import functions as F
-
     path = f"{scratch}/sales"
     # Made-up register of 200 sales spread over 8 buckets.
     rows = [rec(f"K{i}", 1000 + i) for i in range(200)]
@@ -75,9 +93,8 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
 
     def listing():
         out = {}
-        for d in sorted(os.listdir(path)):
-            if d.startswith("bucket="):
-                out[d] = sorted(f for f in os.listdir(f"{path}/{d}") if f.endswith(".parquet"))
+        for f in updates.read_table(spark, path).inputFiles():
+            out.setdefault(f.split("/")[-2], set()).add(f)
         return out
 
     before = listing()

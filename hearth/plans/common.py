@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.codes import ordinal_code
@@ -23,6 +23,11 @@ def type_code(col: str = "property_type"):
     return ordinal_code(F.col(col), PROPERTY_TYPE_CODES, OTHER_PROPERTY_TYPE_CODE)
 
 
+def utc_year(date: str = "date") -> Column:
+    """Calendar year in UTC, whatever the session's time zone."""
+    return F.year(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(date).cast("timestamp_ntz")))
+
+
 def capped_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clustering points: ``transaction_id, property_type_numeric, price`` of capped complete sales."""
     sales = filter_at_most(complete_sales(spark, tables_dir), "price", PRICE_CAP)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.operators import updates
-from hearth.plans.common import COMPLETE_SALES_CTE, complete_sales
+from hearth.plans.common import COMPLETE_SALES_CTE, complete_sales, utc_year
 from hearth.sales import KEY, SALES_COLUMNS
 from hearth.session import scratch_path
 from hearth.sources.tables import price_paid, price_paid_updates
@@ -16,11 +16,6 @@ PLACE_COLUMNS = ["town", "district", "county"]
 ROUNDING = 1e-9
 
 
-def _year(date: str = "date") -> Column:
-    """Calendar year in UTC, whatever the session's time zone."""
-    return F.year(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(date).cast("timestamp_ntz")))
-
-
 def annual_price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales, median price and its change on the year before, per year, for the country, counties and districts.
 
@@ -28,7 +23,7 @@ def annual_price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     instead of sales and the country's years are no heavier than a district's.
     """
     sales = complete_sales(spark, tables_dir).dropDuplicates([KEY])
-    counts = sales.groupBy("county", "district", _year().alias("year"), "price").agg(F.count(F.lit(1)).alias("n"))
+    counts = sales.groupBy("county", "district", utc_year().alias("year"), "price").agg(F.count(F.lit(1)).alias("n"))
     levels = {"country": F.lit(""), "county": F.col("county"), "district": F.col("district")}
     areas = F.array(*[F.struct(F.lit(level).alias("area_level"), area.alias("area")) for level, area in levels.items()])
     by_area = counts.select(F.explode(areas).alias("a"), "year", "price", "n").groupBy("a.area_level", "a.area", "year", "price").agg(
@@ -84,7 +79,7 @@ def unusual_sale_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     peers = ["district", "property_type", "year"]
     sales = complete_sales(spark, tables_dir).where("price > 0").dropDuplicates([KEY]).select(
-        KEY, "district", "property_type", _year().alias("year"), "price")
+        KEY, "district", "property_type", utc_year().alias("year"), "price")
     counts = sales.groupBy(*peers, "price").agg(F.count(F.lit(1)).alias("n"))
     quartiles = F.percentile(F.log("price"), F.array(F.lit(0.25), F.lit(0.75)), F.col("n"))
     low, high = F.col("q")[0], F.col("q")[1]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import classify, encoding, metrics, sampling, selection
-from hearth.plans.common import complete_sales
+from hearth.plans.common import complete_sales, utc_year
 from hearth.plans.sampling_jobs import SPLIT_WEIGHTS
 from hearth.sales import CV_FOLDS, FEATURE_COLUMNS, KEY, LABEL, NUMERIC_FEATURES, SEED, SWEEP_ITERATIONS
 from hearth.session import cut_lineage
@@ -107,6 +107,24 @@ def iteration_sweep_raw_features(spark: SparkSession, tables_dir: str) -> DataFr
     return selection.iteration_sweep(train, test, LABEL, SWEEP_ITERATIONS)
 
 
+def classifier_accuracy_by_year(spark: SparkSession, tables_dir: str, first_year: int = 2020) -> DataFrame:
+    """How well a classifier trained on sales before ``first_year`` does in each later year.
+
+    ``majority_accuracy`` is that of always naming the commonest type of the training
+    sales. Categories are learned from training rows only.
+    """
+    sales = cut_lineage(complete_sales(spark, tables_dir).select(
+        LABEL, *NUMERIC_FEATURES, *FEATURE_COLUMNS, utc_year().alias("year")))
+    levels = encoding.learn_levels(sales.where(F.col("year") < first_year), FEATURE_COLUMNS)
+    table = cut_lineage(encoding.assemble_features(sales, levels, NUMERIC_FEATURES, FEATURE_COLUMNS, unseen="keep").select(
+        LABEL, "features", "year"))
+    model, labels = classify.fit(classify.logistic_regression(50), table.where(F.col("year") < first_year), LABEL)
+    scored = classify.predict(model, labels, table.where(F.col("year") >= first_year))
+    return scored.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg((F.col("predicted_label") == F.col(LABEL)).cast("int")).alias("accuracy"),
+        F.avg((F.col(LABEL) == labels[0]).cast("int")).alias("majority_accuracy"))
+
+
 def cross_validate_classifiers(spark: SparkSession, tables_dir: str, k: int = CV_FOLDS) -> DataFrame:
     """Per-fold hold-out accuracy of logistic regression, random forest and decision tree."""
     table = model_table(spark, tables_dir, k)

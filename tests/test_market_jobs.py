@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from hearth.plans import market_jobs
+from hearth.plans import market_jobs, model_jobs
 from hearth.sales import SALES_COLUMNS, SALES_SCHEMA
 
 
@@ -53,3 +53,11 @@ def test_standard_places_are_stable(spark, stored):
         "A": "YORK", "B": "YORK", "C": "YORK", "D": "NEW  YORK", "E": None, "F": "B", "G": "B"}
     assert mended.columns == sales.columns
     assert market_jobs.place_spellings(mended).where("spelling <> standard_name").count() == 0
+
+
+def test_later_years_are_scored_with_what_training_years_knew(spark, stored):
+    training = [sale(f"{t}{i}", p + i, "2018-01-01", property_type=t) for t, p in (("D", 900.0), ("F", 100.0)) for i in range(20)]
+    folder = stored(*training, sale("M", 901.0, "2019-12-31", property_type="D"), sale("A", 905.0, "2020-01-01"),
+                    sale("B", 105.0, "2020-05-01", property_type="F", district="NEW"), sale("C", 105.0, "2022-01-01", property_type="O"))
+    rows = model_jobs.classifier_accuracy_by_year(spark, folder).collect()
+    assert {r["year"]: (r["n_rows"], r["accuracy"], r["majority_accuracy"]) for r in rows} == {2020: (2, 1.0, 0.5), 2022: (1, 0.0, 0.0)}

@@ -148,13 +148,24 @@ WRITE_SALES_CSV_SQL = "SELECT " + ", ".join(
 
 
 
-# SQL: complete records among the typed extract lines (twelve required fields, price not NaN).
-COMPLETE_LINE_COUNT_SQL = f"""WITH typed AS ({INGEST_EXTRACT_FILES_SQL})
-SELECT count(*) AS n_rows FROM typed
-WHERE transaction_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND date IS NOT NULL
+_COMPLETE_SQL = """transaction_id IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND date IS NOT NULL
   AND postcode IS NOT NULL AND property_type IS NOT NULL AND new_property IS NOT NULL
   AND duration IS NOT NULL AND street IS NOT NULL AND locality IS NOT NULL AND town IS NOT NULL
   AND district IS NOT NULL AND county IS NOT NULL"""
 
+# SQL: complete records among the typed extract lines (twelve required fields, price not NaN).
+COMPLETE_LINE_COUNT_SQL = f"""WITH typed AS ({INGEST_EXTRACT_FILES_SQL})
+SELECT count(*) AS n_rows FROM typed
+WHERE {_COMPLETE_SQL}"""
+
 # SQL: the complete records among the typed extract lines.
 LOAD_REGISTER_SQL = COMPLETE_LINE_COUNT_SQL.replace("count(*) AS n_rows", "* EXCLUDE (file_name, line_no)")
+
+# SQL: different complete lines by county and month, with their mean price.
+MONTHLY_COUNTY_PRICES_SQL = f"""WITH typed AS ({INGEST_EXTRACT_FILES_SQL}),
+sales AS (
+  SELECT DISTINCT ON (line) typed.* FROM typed JOIN price_paid_lines USING (file_name, line_no)
+  WHERE {_COMPLETE_SQL}
+)
+SELECT county, CAST(date_trunc('month', date) AS TIMESTAMP) AS month, count(*) AS n_sales, avg(price) AS mean_price
+FROM sales GROUP BY ALL"""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from math import exp
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearth.functions.dates import utc_year
 from hearth.operators import updates
-from hearth.plans.common import COMPLETE_SALES_CTE, complete_sales, utc_year
+from hearth.operators.effects import fit_effects
+from hearth.plans.common import COMPLETE_SALES_CTE, complete_sales
 from hearth.sales import KEY, SALES_COLUMNS
 from hearth.session import scratch_path
 from hearth.sources.tables import price_paid, price_paid_updates
@@ -46,6 +50,21 @@ SELECT r.*, r.median_price / nullif(b.median_price, 0) - 1 AS change
 FROM report r LEFT JOIN report b ON r.area_level = b.area_level AND r.area = b.area AND r.year = b.year + 1"""
 
 
+def hedonic_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly price index (first year 100) adjusted for the property types, districts, tenure and new builds sold.
+
+    A year's index compares its effect on the log price with that of the first year. Copies
+    of a sale count once, and sales for nothing are left out.
+    """
+    sales = complete_sales(spark, tables_dir).where("price > 0").dropDuplicates([KEY]).select(
+        F.log("price").alias("log_price"), utc_year().alias("year"), "property_type", "new_property", "duration", "district")
+    effects = fit_effects(sales, "log_price", ["year", "property_type", "new_property", "duration"], group="district")
+    years = {int(level): found for (name, level), found in effects.items() if name == "year"}
+    first = years[min(years)][1] if years else 0.0
+    rows = [(year, n, 100 * exp(effect - first)) for year, (n, effect) in sorted(years.items())]
+    return spark.createDataFrame(rows, "year int, n_sales long, index double")
+
+
 def resold_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sale of a property sold before, with the sale before it and the price growth between them.
 

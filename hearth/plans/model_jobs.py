@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.functions.dates import utc_year
 from hearth.operators import classify, encoding, metrics, sampling, selection
-from hearth.plans.common import complete_sales, utc_year
+from hearth.plans.common import complete_sales
 from hearth.plans.sampling_jobs import SPLIT_WEIGHTS
 from hearth.sales import CV_FOLDS, FEATURE_COLUMNS, KEY, LABEL, NUMERIC_FEATURES, SEED, SWEEP_ITERATIONS
 from hearth.session import cut_lineage

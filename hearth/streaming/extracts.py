@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hearth.functions.dates import utc_month
 from hearth.operators.cleaning import drop_incomplete
 from hearth.operators.extracts import parse_lines, split_rejects
 from hearth.sales import LINES_SCHEMA, REQUIRED_COLUMNS
@@ -30,6 +31,16 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, path: str | None
     return w.start(path)
 
 
+def _start_report(report: DataFrame, checkpoint: str, available_now: bool, path: str) -> StreamingQuery:
+    """Overwrite the small table at ``path`` with the whole of ``report`` after each micro-batch."""
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(path)
+
+    w = report.writeStream.option("checkpointLocation", checkpoint).outputMode("complete").foreachBatch(publish)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    return w.start()
+
+
 def start_ingest(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
                  files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Append typed records of every landed line to the Parquet table at ``table_path``.
@@ -57,13 +68,23 @@ def start_complete_count(spark: SparkSession, landing_dir: str, count_path: str,
     """
     typed = parse_lines(line_stream(spark, landing_dir, files_per_trigger))
     counts = drop_incomplete(typed, REQUIRED_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    return _start_report(counts, checkpoint, available_now, count_path)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(count_path)
 
-    w = counts.writeStream.option("checkpointLocation", checkpoint).outputMode("complete").foreachBatch(publish)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+def start_monthly_prices(spark: SparkSession, landing_dir: str, report_path: str, checkpoint: str,
+                         files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Keep ``county, month, n_sales, mean_price`` of the complete records up to date.
+
+    Records change their month however late they land, so there is no watermark. A line that
+    lands again, in whatever file, counts once; for that the checkpoint holds a digest of every
+    complete line. The table has one row per county and month and is written anew after each
+    micro-batch.
+    """
+    lines = line_stream(spark, landing_dir, files_per_trigger).withColumn("line_digest", F.unhex(F.sha2("line", 256)))
+    sales = drop_incomplete(parse_lines(lines, keep=("line_digest",)), REQUIRED_COLUMNS).dropDuplicates(["line_digest"])
+    report = sales.groupBy("county", utc_month().alias("month")).agg(
+        F.count(F.lit(1)).alias("n_sales"), F.avg("price").alias("mean_price"))
+    return _start_report(report, checkpoint, available_now, report_path)
 
 
 def start_scoring(spark: SparkSession, landing_dir: str, model_path: str, output_path: str, checkpoint: str,

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from hearth.plans import market_jobs, model_jobs
@@ -61,3 +62,26 @@ def test_later_years_are_scored_with_what_training_years_knew(spark, stored):
                     sale("B", 105.0, "2020-05-01", property_type="F", district="NEW"), sale("C", 105.0, "2022-01-01", property_type="O"))
     rows = model_jobs.classifier_accuracy_by_year(spark, folder).collect()
     assert {r["year"]: (r["n_rows"], r["accuracy"], r["majority_accuracy"]) for r in rows} == {2020: (2, 1.0, 0.5), 2022: (1, 0.0, 0.0)}
+
+
+def test_price_index_is_the_least_squares_fit(spark, stored):
+    rng = np.random.default_rng(5)
+    picks = [("property_type", "DSTF"), ("new_property", "YN"), ("duration", "FL"), ("district", "PQRSTU")]
+    rows = [{c: str(rng.choice(list(v))) for c, v in picks} | {"year": int(rng.integers(2001, 2006)), "price": float(rng.integers(1, 10**6))}
+            for _ in range(300)]
+    # One sale that alone has its type and its district: their effects can't be told apart.
+    rows.append(rows[0] | {"property_type": "x", "district": "lone"})
+    levels = [(c, v) for c in ("year", "property_type", "new_property", "duration", "district") for v in sorted({r[c] for r in rows})]
+    indicators = np.array([[1.0, *(float(r[c] == v) for c, v in levels)] for r in rows])
+    fit = np.linalg.lstsq(indicators, np.log([r["price"] for r in rows]), rcond=None)[0]
+    want = {v: 100 * np.exp(fit[1 + i] - fit[1]) for i, (c, v) in enumerate(levels) if c == "year"}
+
+    sales = [sale(f"S{i}", r["price"], f"{r['year']}-12-31", **{c: r[c] for c, _ in picks}) for i, r in enumerate(rows)]
+    folder = stored(*sales, *sales[:9], sale("FREE", 0.0), sale("NULL", None))
+    got = market_jobs.hedonic_price_index(spark, folder).collect()
+    assert {r["year"]: r["index"] for r in got} == pytest.approx(want, rel=1e-9)
+    assert sum(r["n_sales"] for r in got) == len(rows)
+
+
+def test_price_index_of_no_sales_is_empty(spark, stored):
+    assert market_jobs.hedonic_price_index(spark, stored(sale("NULL", None))).count() == 0

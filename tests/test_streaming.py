@@ -70,3 +70,14 @@ def test_update_stream_applies_each_arrival_once(spark, scratch):
     su.start_apply_updates(spark, landing, table, ck).awaitTermination()
     su.start_apply_updates(spark, landing, table, ck).awaitTermination()
     assert as_map(updates.read_table(spark, table)) == EXPECTED
+
+
+def test_monthly_prices_count_lines_once_however_late(spark, scratch):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/monthly", f"{scratch}/ck"
+    os.makedirs(landing)
+    late = CSV_LINES[0].replace("{A1}", "{Z1}").replace("100000", "300000")
+    for name, lines in (("f1", CSV_LINES), ("f2", [*CSV_LINES[:2], late, late])):
+        land(lines_frame(spark, lines, f"{name}.csv"), landing, name)
+        sx.start_monthly_prices(spark, landing, out, ck).awaitTermination()
+    got = {(r["county"], r["month"].isoformat()[:10]): (r["n_sales"], r["mean_price"]) for r in spark.read.parquet(out).collect()}
+    assert got == {("SHIRE", "1995-03-01"): (2, 200000.0), ("SHIRE", "1995-04-01"): (1, 60000.0), ("VALE", "1995-05-01"): (2, 1000000.5)}

@@ -1,7 +1,7 @@
 """Removal of benchmark passages from training documents.
 
 Benchmark texts become a set of normalised word windows that every task holds.
-Documents are scanned once: rolling hashes of their windows are looked up in the set,
+Documents are scanned once, or once per part of a large benchmark: rolling hashes of their windows are looked up in the set,
 each hit is confirmed on the words themselves, and the words it covers are marked.
 """
 
@@ -14,25 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.texts import WordHashes, column, gram_hashes, map_texts, without
+from hearth.session import scratch_path
 
 #: Bytes to words: A-Z lower-cased, ASCII other than letters and digits to spaces, the rest kept.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
-#: Benchmark bytes that are sent to every task in one scan; a larger benchmark takes several scans.
-SCAN_BYTES = 64 << 20
+#: Bytes of benchmark text whose windows every task holds at once, in about 40 times the memory;
+#: a larger benchmark takes several scans.
+SCAN_BYTES = 8 << 20
 
 
 class Windows:
     """The benchmark's word windows: by length the sorted hashes, and the items by the window's words."""
 
     def __init__(self, items: list[tuple], n: int):
-        self.items: dict[bytes, set] = {}
+        self.items: dict[bytes, frozenset] = {}
         lengths: dict[int, set[bytes]] = {}
         for item, text in items:
             words = (text or "").encode().translate(NORMAL).split()
-            size = min(n, len(words))
+            size, own = min(n, len(words)), frozenset([item])
             for i in range(len(words) - size + 1 if words else 0):
                 window = b" ".join(words[i:i + size])
-                self.items.setdefault(window, set()).add(item)
+                known = self.items.get(window)
+                self.items[window] = known | own if known else own
                 lengths.setdefault(size, set()).add(window)
         hashes = WordHashes()
         self.hashes = {size: np.unique(np.concatenate([gram_hashes(hashes.of(w.split(b" ")), size) for w in windows]))
@@ -64,37 +67,64 @@ def without_words(text: bytes, hit: np.ndarray) -> bytes:
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col: str, item_text_col: str,
-                   keep: list[str], n: int = 10, clean: bool = False) -> DataFrame:
+                   keep: list[str], n: int = 10, clean: bool = False, scan_bytes: int = SCAN_BYTES) -> DataFrame:
     """The ``keep`` columns with ``n_words``, ``n_hit`` and ``hit_items`` (ids as sorted strings) of each document.
 
     A window is ``n`` consecutive words of a benchmark item, or all of a shorter item.
     ``n_hit`` counts the document's words inside any occurrence of a window. With
     ``clean`` also ``clean_text``, the text without those passages. Null or blank texts
-    have no words; items without an id hit but are not listed. The benchmark, a fixed
-    test collection, is read on the driver; one of over 64 MB is refused, since every
-    task holds it.
+    have no words; items without an id hit but are not listed. Every task holds the windows
+    of ``scan_bytes`` of benchmark text. A larger benchmark is scanned for in parts, and the
+    documents are stored with what each part hit before the next.
     """
-    items = benchmark.select(column(item_col).cast("string").alias("item"), column(item_text_col).alias("text")).where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > SCAN_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; decontaminate in parts of at most {SCAN_BYTES}")
-    shared = docs.sparkSession.sparkContext.broadcast(Windows([tuple(r) for r in items.distinct().collect()], n))
+    items = benchmark.select(column(item_col).cast("string").alias("item"), column(item_text_col).alias("text")).where("text is not null").distinct()
+    n_parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // scan_bytes)
+    own = without(keep, [text_col])
+    marks = ["hit_at", "hit_so_far"]
+    while without(marks, docs.columns) != marks:
+        marks = [f"{m}_" for m in marks]
     hashes = WordHashes()
 
-    def compute(texts):
+    def scan_for(part: int):
+        """A scan of texts for one part of the benchmark, on top of what earlier parts hit."""
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_parts)) == part).collect()
+        shared = docs.sparkSession.sparkContext.broadcast(Windows([tuple(r) for r in rows], n))
+
+        def scan(texts, hit_before=None, items_before=None):
+            nothing = [()] * len(texts)
+            for text, places, known in zip(texts, hit_before or nothing, items_before or nothing):
+                words = (text or b"").translate(NORMAL).split()
+                hit, found = shared.value.scan(words, hashes.of(words))
+                hit[list(places)] = True
+                yield text, hit, sorted({i for i in found if i is not None}.union(known))
+
+        return scan
+
+    for part in range(n_parts - 1):
+        scan = scan_for(part)
+
+        def mark(*columns, scan=scan):
+            found = list(scan(*columns))
+            return [np.flatnonzero(hit) for _, hit, _ in found], [ids for _, _, ids in found]
+
+        path = scratch_path(docs.sparkSession, "benchmark-hits")
+        map_texts(docs, text_col, dict(zip(marks, ("array<int>", "array<string>"))), mark, [*own, text_col],
+                  beside=marks if part else []).write.parquet(path)
+        docs = docs.sparkSession.read.parquet(path)
+    scan = scan_for(n_parts - 1)
+
+    def compute(*columns):
         counts, hits, ids, cleaned = [], [], [], []
-        for text in texts:
-            words = (text or b"").translate(NORMAL).split()
-            hit, items = shared.value.scan(words, hashes.of(words))
-            counts.append(len(words))
+        for text, hit, found in scan(*columns):
+            counts.append(len(hit))
             hits.append(int(hit.sum()))
-            ids.append(sorted(i for i in items if i is not None))
+            ids.append(found)
             if clean:
-                cleaned.append(without_words(text, hit).decode("utf-8", "replace") if items else text and text.decode("utf-8", "replace"))
+                cleaned.append(without_words(text, hit).decode("utf-8", "replace") if hit.any() else text and text.decode("utf-8", "replace"))
         return (counts, hits, ids, cleaned) if clean else (counts, hits, ids)
 
     result = {"n_words": "long", "n_hit": "long", "hit_items": "array<string>", **({"clean_text": "string"} if clean else {})}
-    return map_texts(docs, text_col, result, compute, keep)
+    return map_texts(docs, text_col, result, compute, keep, beside=marks if n_parts > 1 else [])
 
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col: str,

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from hearth.llm import decontamination, licences, neighbours, quality, toxicity
 
@@ -28,13 +29,15 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(df.limit(0), df.limit(0), "id", "v").count() == 0
 
 
-def test_benchmark_windows_match_brute_force(spark):
+@pytest.mark.parametrize("scan_bytes", [decontamination.SCAN_BYTES, 60])
+def test_benchmark_windows_match_brute_force(spark, scan_bytes):
     pick = random.Random(4)
     words = lambda n: [pick.choice(["a", "b", "Cé", "d9"]) for _ in range(n)]
     items = [(i, " ".join(words(n))) for i, n in enumerate((10, 14, 25, 3))] + [(8, None), (9, " .. ")]
     texts = [None, "", *(", ".join(words(pick.randrange(40)) + items[pick.randrange(4)][1].split() + words(5)) for _ in range(40))]
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "id long, text string, n_hit string")
-    found = decontamination.benchmark_hits(docs, spark.createDataFrame(items, "item long, text string"), "text", "item", "text", ["id"], n=10)
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], "id long, text string, n_hit string, hit_at string")
+    found = decontamination.benchmark_hits(docs, spark.createDataFrame(items, "item long, text string"), "text", "item", "text", ["id"], n=10,
+                                           scan_bytes=scan_bytes)
     plain = lambda t: "".join(c.lower() if c.isascii() and c.isalnum() else c if ord(c) > 127 else " " for c in t or "").split()
     for r in found.collect():
         own, hit, ids = plain(texts[r["id"]]), set(), set()

@@ -2,6 +2,7 @@
 
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -98,3 +99,18 @@ def test_licences_match_in_canonical_form(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
     got = [(r["text_licence"], r["notices"]) for r in licences.scan_licences(docs, "text", ["id"]).orderBy("id").collect()]
     assert got[2][0] == "MIT" and got[3] == (None, ["Apache-2.0"]) and [got[i] for i in (0, 1, 4)] == [(None, [])] * 3
+
+
+def test_full_licence_texts_and_file_headers_are_recognised(spark):
+    folder = Path(licences.__file__).parent / "licence_texts"
+    texts = {f.stem: f.read_text(encoding="utf-8") for f in folder.iterdir()}
+    apache = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Someone")
+    bsd = texts["BSD-3-Clause"].replace("the University", "Some Company").replace("THE REGENTS", "SOMEONE")
+    header = apache[apache.index("   Copyright 2020"):]
+    rows = [*((name, text) for name, text in texts.items()), ("Apache-2.0", apache), ("BSD-3-Clause", bsd),
+            ("header", header), ("header", "\n".join("# " + line.strip() for line in header.splitlines()) + "\n\nimport os\n")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "id int, text string")
+    got = licences.scan_licences(docs, "text", ["id"]).orderBy("id").collect()
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "BSD-2-Clause", "MPL-2.0", "CC-BY-4.0"} <= set(texts)
+    assert [r["text_licence"] for r in got[:-2]] == [name for name, _ in rows[:-2]]
+    assert [r["notices"] for r in got[-2:]] == [["Apache-2.0"]] * 2

@@ -26,7 +26,20 @@ SPELLINGS = {
 }
 CANONICAL = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 PUNCTUATION = re.compile(rb"\xe2\x80[\x80-\xaf]")
-COPYRIGHT = re.compile(rb"^\W*(copyright\b|\(c\)|\xc2\xa9).*$|^\W*all rights reserved\W*$", re.I | re.M)
+_YEAR = rb"(?:\d{4}|19yy|year\b|[<\[{](?:year|yyyy)[>\]}])"
+#: What a copyright statement begins with. "year name of author" is part of a sample dialogue in the GNU licences.
+_MARK = (rb"(?:\b(?i:copyright\s*(?:\(c\)|\xc2\xa9)|copyright(?=\s+" + _YEAR + rb"))|(?i:\(c\)(?=\s*" + _YEAR + rb"))|\xc2\xa9"
+         rb"|^\W*Copyright(?=[ \t]+(?!Act|Holder|Law|Licen[cs]e|Notice|Owner|Right|Statement|Treaty)[A-Z]))(?!\s+(?:year|19xx)\s+name\s+of)")
+#: What follows a copyright statement in the same paragraph.
+_NEXT = (rb"\b(?i:permission|redistribution|everyone|licen[cs]ed|released|distributed|published|available\s+under|this|spdx"
+         rb"|all\s+rights\s+reserved|copyright(?!\s+(?:owner|holder))|version\s+\d)\b")
+#: A word of a holder's name or address, where that goes on in another line.
+_NAME = rb"(?!" + _NEXT + rb"|\S*(?i:licen[cs]e))(?:(?:of|and|the|by|for|de|van|von|its|other|others|authors?|owners?|holders?|contributors)\b\S*|[^\sa-z]\S*)"
+#: Copyright statements: up to what follows them or the end of the paragraph, if only names come before that, or else to the end of the line.
+COPYRIGHT = re.compile(
+    _MARK + rb"(?:[^\n]{0,300}?(?:\n[^\w\n<]*" + _NAME + rb"(?:[ \t]+" + _NAME + rb")*[ \t]*){0,4}?"
+    rb"(?=[ \t]*(?:\n?[^\w\n]*" + _NEXT + rb"|\n[ \t]*\n|\s*\Z))|[^\n]*)"
+    rb"|\b(?i:all\s+rights\s+reserved)\b", re.M)
 #: Places of BSD licences, in canonical words, that name the holder.
 HOLDERS = re.compile(rb"(?<=neither the name of ).{1,200}?(?= may be used to endorse)|(?<=software is provided by ).{1,200}?(?= as is and any)"
                      rb"|(?<=in no event shall ).{1,200}?(?= be liable)")

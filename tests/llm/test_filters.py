@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+import textwrap
 from pathlib import Path
 
 import numpy as np
@@ -114,3 +116,17 @@ def test_full_licence_texts_and_file_headers_are_recognised(spark):
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "BSD-2-Clause", "MPL-2.0", "CC-BY-4.0"} <= set(texts)
     assert [r["text_licence"] for r in got[:-2]] == [name for name, _ in rows[:-2]]
     assert [r["notices"] for r in got[-2:]] == [["Apache-2.0"]] * 2
+
+
+def test_licences_match_at_any_line_width():
+    """Only copyright statements are left out of a text, wherever its lines break."""
+    digest = lambda text: licences.canonical_digest(text.encode())
+    for name, texts in licences.KNOWN_LICENCES.items():
+        for text in (t for t in texts if len(t) > 400):
+            for width in (40, 57, 72, 80, 100, 1_000_000):
+                paragraphs = [textwrap.fill(p, width, break_long_words=False, break_on_hyphens=False) for p in re.split(r"\n\s*\n", text)]
+                assert digest("\n\n".join(paragraphs)) == digest(text), (name, width)
+    isc = licences.KNOWN_LICENCES["ISC"][0].replace("the above copyright notice", "the above\ncopyright notice")
+    assert digest("Copyright (c) 2020, Some\nCompany, Inc.\n\n" + isc) == digest(licences.KNOWN_LICENCES["ISC"][0])
+    assert digest("Copyright (c) 2020 X. Licensed under the MIT License.") == digest("Licensed under the MIT License.")
+    assert digest("Copyright 2020 X\nyou must pay") == digest("you must pay")

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.texts import WordHashes, column, map_texts
+from hearth.llm.texts import WordHashes, column, map_texts, mixed
 from hearth.session import checkpoint_dir
 
 #: What the machines read, as words without accents or capitals.
@@ -37,8 +38,10 @@ NEGATION_REACH = 4
 LABELLED = 20_000
 #: Bytes of a word, with the space after it, that may be a stem.
 STEM_BYTES = (4, 5, 6, 7)
-#: A stem occurs in this share of toxic documents at least, and so many times as often as in others.
-STEM_SHARE, STEM_RATIO = 0.02, 50
+#: A stem occurs in so many toxic documents at least, and so many times as often in them as in others.
+STEM_COUNT, STEM_RATIO = 5, 50
+#: Chance, at most, that a stem with no relation to the labels is taken for one that has; a corpus has millions of them.
+STEM_CHANCE = 1e-8
 #: Bytes to words: A-Z lower-cased, apostrophes dropped below, ends of clauses to full stops, other marks to spaces.
 CLAUSES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57
                 else 46 if b in b".!?;:\n" else 32 for b in range(256))
@@ -89,33 +92,46 @@ def with_patterns(docs: DataFrame, text_col: str, keep: list[str], stems: set[by
     return map_texts(docs, text_col, {"patterns": "int"}, compute, keep)
 
 
+def copy_sign(hashes: np.ndarray) -> list[int]:
+    """What copies of a text have in common, given its words' hashes: two minimum hashes of its runs of three words."""
+    if not len(hashes):
+        return [0, 0]
+    padded = np.concatenate([hashes, np.zeros(2, np.uint64)])
+    runs = mixed(mixed(mixed(padded[:-2]) + padded[1:-1]) + padded[2:])
+    return np.array([runs.min(), mixed(runs).min()]).view(np.int64).tolist()
+
+
 def insult_stems(labelled: DataFrame, text_col: str, label_col: str) -> set[bytes]:
     """Beginnings of words that mark toxic documents (label 1) among ``labelled`` ones.
 
-    Documents that share their word of least hash count once, so that copies of one
-    document don't make its rare words look telling.
+    Copies with the same label count once, so that they don't make the rare words of one
+    document look telling. A stem may be rare: what counts is that chance hardly explains
+    how its documents are labelled (Chernoff's bound on the binomial tail).
     """
     hashes = WordHashes()
 
     def compute(texts):
         signs, stems = [], []
         for text in texts:
-            words = set((text or b"").translate(CLAUSES, b"'").replace(b".", b" ").split())
-            signs.append(min((hashes[w] for w in words), default=0) >> 1)
-            stems.append(list({(w + b" ")[:n].hex() for w in words for n in STEM_BYTES}))
+            words = (text or b"").translate(CLAUSES, b"'").replace(b".", b" ").split()
+            signs.append(copy_sign(hashes.of(words)))
+            stems.append(list({(w + b" ")[:n].hex() for w in set(words) for n in STEM_BYTES}))
         return signs, stems
 
-    once = (map_texts(labelled, text_col, {"sign": "long", "stems": "array<string>"}, compute, [label_col])
-            .groupBy("sign").agg(F.max_by(F.struct(column(label_col).alias("label"), "stems"), F.struct(column(label_col), F.size("stems"))).alias("doc"))
-            .select("doc.*").checkpoint())
+    once = (map_texts(labelled, text_col, {"sign": "array<long>", "stems": "array<string>"}, compute, [label_col])
+            .groupBy(column(label_col).alias("label"), "sign").agg(F.max_by("stems", F.size("stems")).alias("stems")).checkpoint())
     sizes = {r["label"]: r["count"] for r in once.groupBy("label").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
+    if not toxic or not other:
+        return set()
     counts = once.select("label", F.explode("stems").alias("stem")).groupBy("stem").agg(
         F.count_if(F.col("label") == 1).alias("t"), F.count_if(F.col("label") == 0).alias("o"))
-    telling = counts.where((F.col("t") >= max(5, STEM_SHARE * toxic))
-                           & ((F.col("t") + 0.5) / (toxic + 1) >= STEM_RATIO * (F.col("o") + 0.5) / (other + 1)))
+    t, o, share = F.col("t"), F.col("o"), toxic / (toxic + other)
+    surprise = t * F.log(t / (t + o) / share) + F.when(o > 0, o * F.log(o / (t + o) / (1 - share))).otherwise(0)
+    telling = counts.where((t >= STEM_COUNT) & (t / toxic >= STEM_RATIO * o / other) & (surprise >= -math.log(STEM_CHANCE)))
     found = {bytes.fromhex(r["stem"]): r["t"] for r in telling.collect()}
-    return {s for s, n in found.items() if not any(len(x) > len(s) and x.startswith(s) and m >= 0.9 * n for x, m in found.items())}
+    longer = {s[:n] for s, count in found.items() for n in range(1, len(s)) if count >= 0.9 * found.get(s[:n], math.inf)}
+    return found.keys() - longer
 
 
 def pattern_weights(labelled: DataFrame, label_col: str) -> tuple[float, list[tuple[float, float]]]:

@@ -95,6 +95,18 @@ def test_quality_rejects_what_the_labels_call_bad(spark):
     assert quality.score_quality(docs.limit(0), good, "id", "text", "host", "path", "quality", ["id"]).count() == 0
 
 
+def test_rare_insults_are_learned_from_unrelated_documents(spark):
+    """Made-up insults, each in 15 of 1200 toxic documents; one document has many copies."""
+    pick = random.Random(8)
+    word = lambda first: first + "".join(pick.choices("abcdefghij", k=7))
+    insults = [word("z") for _ in range(80)]
+    text = lambda *more: " ".join(pick.sample(["the", "of", "and", "to", "in", *(word("w") for _ in range(5)), *more], 10 + len(more)))
+    rows = [(text(insults[i % 80]), 1) for i in range(1200)] + [(text(), 0) for _ in range(8000)] + [("the xylophone of one copied text", 1)] * 500
+    stems = toxicity.insult_stems(spark.createDataFrame(rows, "text string, label int"), "text", "label")
+    assert all(any(w.encode().startswith(s) for s in stems) for w in insults)
+    assert all(s.startswith(b"z") for s in stems)
+
+
 def test_licences_match_in_canonical_form(spark):
     mit = "The MIT Licence (MIT)\n\nCopyright (c) 1999 Someone\n\n" + licences.KNOWN_LICENCES["MIT"][0].lower().replace(",", " ,")
     texts = [None, "", mit, "Prose.\nLICENSED under the Apache licence, version 2.0\nMore.", "about the MIT License"]

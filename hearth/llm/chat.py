@@ -1,7 +1,7 @@
 """Chat records of any known layout as canonical turns, and turns as one marked-up training text.
 
-A record's layout is recognised by a hash of its nested field paths, which selects a
-declarative mapping to turns. Turns are written as ``<turn ROLE>TEXT</turn>``; inside
+A record's layout is recognised by a hash of those of its nested field paths that hold
+turns, which selects a declarative mapping to turns; other fields don't matter. Turns are written as ``<turn ROLE>TEXT</turn>``; inside
 roles and texts ``\\``, ``<`` and ``>`` are escaped, so no text can look like a mark and
 every turn can be read back exactly. All steps are Spark expressions.
 """
@@ -11,29 +11,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Layouts that hold a list of turns: field paths, the list, its role field and its text field.
-TURN_LISTS = [
-    ("OBJECT<messages: ARRAY<OBJECT<content, role>>>", "messages", "role", "content"),
-    ("OBJECT<messages: ARRAY<OBJECT<role, text>>>", "messages", "role", "text"),
-    ("OBJECT<conversations: ARRAY<OBJECT<from, value>>>", "conversations", "from", "value"),
-]
-#: Layouts with one field per turn: field paths, then role and the fields whose texts make up the turn.
+#: Layouts that hold a list of turns: the list, its role field and its text field. The first that fits applies.
+TURN_LISTS = [("messages", "role", "content"), ("messages", "role", "text"), ("conversations", "from", "value")]
+#: Layouts with one field per turn: role and the fields whose texts make up the turn. Used where no list of turns fits.
 TURN_FIELDS = [
-    ("OBJECT<completion, prompt>", [("user", ["prompt"]), ("assistant", ["completion"])]),
-    ("OBJECT<prompt, response>", [("user", ["prompt"]), ("assistant", ["response"])]),
-    ("OBJECT<prompt, response, system>", [("system", ["system"]), ("user", ["prompt"]), ("assistant", ["response"])]),
-    ("OBJECT<instruction, output>", [("user", ["instruction"]), ("assistant", ["output"])]),
-    ("OBJECT<input, instruction, output>", [("user", ["instruction", "input"]), ("assistant", ["output"])]),
+    [("user", ["prompt"]), ("assistant", ["completion"])],
+    [("user", ["prompt"]), ("assistant", ["response"])],
+    [("user", ["instruction", "input"]), ("assistant", ["output"])],
+    [("user", ["instruction"]), ("assistant", ["output"])],
 ]
+#: A field that holds a first turn of its own, in any layout.
+SYSTEM = "system"
 #: Other names of the roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 #: Characters with a meaning in the template, and what stands for them inside a role or text.
 ESCAPES = {"\\": "\\b", "<": "\\l", ">": "\\g"}
 
 
-def field_paths(record: Column) -> Column:
-    """The nested field names of a variant record, without the types of its values."""
-    return F.regexp_replace(F.schema_of_variant(record), r": [A-Z]+(\([0-9,]+\))?(?=[,>])", "")
+def has_path(record: Column, path: str) -> Column:
+    """Whether a variant record has ``FIELD``, or an item with ``LIST.FIELD``, and no list or object as its value."""
+    *items, field = path.split(".")
+    get = lambda value: F.try_variant_get(value, f"$.{field}", "variant")
+    values = F.transform(F.try_variant_get(record, f"$.{items[0]}", "array<variant>"), get) if items else F.array(get(record))
+    kinds = F.transform(values, lambda v: F.when(v.isNotNull(), F.schema_of_variant(v)))
+    nested = F.exists(kinds, lambda k: F.coalesce(k.startswith("ARRAY<") | k.startswith("OBJECT<"), F.lit(False)))
+    return F.coalesce(F.exists(kinds, lambda k: k.isNotNull()) & ~nested, F.lit(False))
+
+
+def has_layout(record: Column, paths: list[str]) -> Column:
+    """Whether the hash of those of ``paths`` that a variant record has is the hash of them all."""
+    found = F.concat_ws(",", *[F.when(has_path(record, p), F.lit(p)) for p in paths])
+    return F.xxhash64(found) == F.xxhash64(F.lit(",".join(paths)))
 
 
 def canonical_turns(record: Column) -> Column:
@@ -41,15 +49,19 @@ def canonical_turns(record: Column) -> Column:
 
     Missing roles and texts become empty.
     """
-    layout, turns = F.xxhash64(field_paths(record)), F.lit(None).cast("array<struct<role: string, text: string>>")
-    for paths, items, role, text in TURN_LISTS:
-        found = F.variant_get(record, f"$.{items}", f"array<struct<`{role}`: string, `{text}`: string>>")
-        mapped = F.transform(found, lambda t: F.struct(t[role].alias("role"), t[text].alias("text")))
-        turns = F.when(layout == F.xxhash64(F.lit(paths)), mapped).otherwise(turns)
-    for paths, fields in TURN_FIELDS:
-        mapped = F.array(*[F.struct(F.lit(role).alias("role"), F.concat_ws("\n", *[
-            F.nullif(F.variant_get(record, f"$.{f}", "string"), F.lit("")) for f in names]).alias("text")) for role, names in fields])
-        turns = F.when(layout == F.xxhash64(F.lit(paths)), mapped).otherwise(turns)
+    layouts = []
+    for items, role, text in TURN_LISTS:
+        found = F.try_variant_get(record, f"$.{items}", f"array<struct<`{role}`: string, `{text}`: string>>")
+        layouts.append(([f"{items}.{role}", f"{items}.{text}"],
+                        F.transform(found, lambda t: F.struct(t[role].alias("role"), t[text].alias("text")))))
+    turn = lambda role, fields: F.struct(F.lit(role).alias("role"), F.concat_ws("\n", *[
+        F.nullif(F.variant_get(record, f"$.{f}", "string"), F.lit("")) for f in fields]).alias("text"))
+    for turns in TURN_FIELDS:
+        layouts.append(([f for _, fields in turns for f in fields], F.array(*[turn(*t) for t in turns])))
+    turns = F.lit(None).cast("array<struct<role: string, text: string>>")
+    for paths, mapped in reversed(layouts):
+        turns = F.when(has_layout(record, paths), mapped).otherwise(turns)
+    turns = F.when(has_path(record, SYSTEM), F.concat(F.array(turn("system", [SYSTEM])), turns)).otherwise(turns)
     named = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
     return F.transform(turns, lambda t: F.struct(
         F.coalesce(named[t["role"]], t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))

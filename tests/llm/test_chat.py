@@ -34,3 +34,19 @@ def test_layouts_map_to_the_same_turns(spark):
         assert read_back(chat.format_chats(df, "r", [])) == ([("user", "a"), ("assistant", "b")], "b")
     unknown = spark.createDataFrame([('{"x": 1}',)], "j string").select(F.parse_json("j").alias("r"))
     assert chat.format_chats(unknown, "r", []).first()["formatted"] is None
+
+
+def test_fields_without_turns_do_not_matter(spark):
+    pair, system = [("user", "a"), ("assistant", "b")], ("system", "s")
+    records = [
+        ({"id": 7, "conversations": [{"from": "human", "value": "a", "weight": 1}, {"from": "gpt", "value": "b", "meta": {"value": 2}}]}, pair),
+        ({"id": 7, "system": "s", "conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]}, [system, *pair]),
+        ({"category": "qa", "instruction": "a", "output": "b", "tags": ["x"]}, pair),
+        ({"prompt": "a", "response": "b", "system": "s", "source": None}, [system, *pair]),
+        ({"prompt": "a", "messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]}, pair),
+        ({"messages": [{"role": "user", "content": [{"type": "image"}]}]}, None),
+        ({"messages": [], "id": 1}, None),
+    ]
+    df = spark.createDataFrame([(i, json.dumps(r)) for i, (r, _) in enumerate(records)], "i int, j string").select("i", F.parse_json("j").alias("r"))
+    got = chat.format_chats(df, "r", ["i"]).select("i", chat.read_turns(F.col("formatted")).alias("t")).orderBy("i").collect()
+    assert [r["t"] and [tuple(t) for t in r["t"]] for r in got] == [turns for _, turns in records]

@@ -40,8 +40,15 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents as token ids, ready for training."""
-    return bpe.encode_texts(docs, "text", byte_bpe_path(), [c for c in docs.columns if c != "text"])
+    """The documents as token ids, ready for training, each decoded again to compare it with its text.
+
+    ``decoded_sha256`` is the digest of the decoded text; ``restored`` tells whether that is the text.
+    """
+    kept = [c for c in docs.columns if c != "text"]
+    digested = docs.withColumn("text_sha256", F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256))
+    ids = bpe.encode_texts(digested, "text", byte_bpe_path(), [*kept, "text_sha256"])
+    decoded = bpe.decode_texts(ids, "token_ids", byte_bpe_path(), ids.columns).withColumn("decoded_sha256", F.sha2("decoded_text", 256))
+    return decoded.select(*kept, "token_ids", "n_tokens", "decoded_sha256", (F.col("decoded_sha256") == F.col("text_sha256")).alias("restored"))
 
 
 STAGES = [

@@ -1,11 +1,13 @@
 """Encoding, decoding and counting against the tokenizer library, on texts made up for the tests."""
 
+import hashlib
 import os
 import random
 
 import numpy as np
 import tokenizers
 
+import corpus_pipeline
 from hearth.llm import bpe, token_counts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -48,3 +50,12 @@ def test_broken_bytes_decode_to_replacement_characters():
     for _ in range(50):
         ids = [pick.randrange(50257) for _ in range(40)]
         assert bpe.decoder(tokenizer)(bpe.packed(ids)) == library.decode(ids, skip_special_tokens=False)
+
+
+def test_corpus_documents_are_decoded_and_compared(spark):
+    """The last text is deliberately broken UTF-8, made up for the test."""
+    docs = spark.createDataFrame([(0, "Plain text, é\n"), (1, ""), (2, None)], "doc_id int, text string").union(
+        spark.sql("SELECT 3, CAST(X'61FF62' AS STRING)"))
+    got = corpus_pipeline.encode(spark, docs, "").orderBy("doc_id").collect()
+    assert [r["restored"] for r in got] == [True, True, True, False]
+    assert got[0]["decoded_sha256"] == hashlib.sha256("Plain text, é\n".encode()).hexdigest() and len(got[0]["token_ids"]) == 4 * got[0]["n_tokens"]

@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import bpe, chat, decontamination, licences, neighbours, quality, repeats, simhash, token_counts, toxicity
+from hearth.llm import (
+    bpe, chat, decontamination, licences, line_rules, neighbours, periodic_runs, quality, repeats, simhash, spelling_variants,
+    token_counts, toxicity,
+)
 from hearth.sources.tables import read_table
 
 
@@ -86,3 +89,29 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
                        F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def documents_by_line_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document's words and lines, and whether enough of it is left once its bad lines are gone."""
+    judged = line_rules.clean_lines(_documents(spark, tables_dir), "text", ["doc_id"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost_share")
+
+
+def word_variants(documents: DataFrame) -> DataFrame:
+    """The words of all texts, each with its more frequent spelling and the last one that such steps lead to."""
+    found = spelling_variants.spelling_variants(documents, "text", min_letters=5, min_count=3, ratio=2)
+    return found.select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def documents_runs(documents: DataFrame) -> DataFrame:
+    """Every document's periodic runs of 12 or more words: their number, the longest, and digests of all and of the collapsed text."""
+    found = periodic_runs.with_periodic_runs(documents, "text", ["doc_id"], min_words=12)
+    runs = F.arrays_zip("run_starts", "run_lengths", "run_periods")
+    line = lambda r: F.concat_ws(",", r["run_starts"], r["run_lengths"], r["run_periods"])
+    order = F.transform(runs, lambda r: F.struct(r["run_lengths"].alias("length"), (-r["run_starts"]).alias("before"), (-r["run_periods"]).alias("shorter")))
+    longest = found.select("doc_id", F.size("run_starts").cast("long").alias("n_runs"), F.array_max(order).alias("top"),
+                           F.sha2(F.array_join(F.transform(runs, lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+                           F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+    period = -F.col("top.shorter")
+    return longest.select("doc_id", "n_runs", (-F.col("top.before")).alias("start"), F.col("top.length").alias("length"), period.alias("period"),
+                          F.floor(F.col("top.length") * 1000 / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")

@@ -41,9 +41,10 @@ def map_texts(df: DataFrame, text_col: str, result: dict[str, str], compute: Cal
     way to it.
     """
     kept = without(keep, result)
-    source = df.select(*[column(c) for c in kept], *[column(c).alias(f"beside_{i}") for i, c in enumerate(beside)], column(text_col).cast("binary").alias("text_bytes"))
+    source = df.select(*[column(c).alias(f"kept_{i}") for i, c in enumerate(kept)], *[column(c).alias(f"beside_{i}") for i, c in enumerate(beside)],
+                       column(text_col).cast("binary").alias("text_bytes"))
     fields = [T.StructField(n, T._parse_datatype_string(t)) for n, t in result.items()]
-    schema = T.StructType([*source.schema.fields[:len(kept)], *fields])
+    schema = T.StructType([*(T.StructField(c, f.dataType) for c, f in zip(kept, source.schema.fields)), *fields])
     types, names = [ARROW_TYPES[t] for t in result.values()], [*kept, *result]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

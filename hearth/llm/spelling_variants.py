@@ -27,6 +27,8 @@ from hearth.session import checkpoint_dir
 WORD = re.compile(rb"(?:[A-Za-z]+|\xc3[\x80-\xbf])+")
 #: The letter groups in the order of the trie's levels; all other letters are the last group.
 LETTER_GROUPS = ("e", "a", "n", "t", "i", "h", "o", "r", "s", "d", "l", "u", "c", "m", "gj", "bp", "fv", "wk", "yqxz")
+#: The change of a count that a query may meet next, by how much of its budget it has spent: a surplus, then a deficit, then none.
+NEXT_CHANGE = np.array([1, -1, 0])
 #: Words that a node of the trie may have before one more level becomes part of the key.
 NODE_WORDS = 20_000
 #: Different words that a task counts before it hands the counts on.
@@ -83,6 +85,7 @@ class Trie:
     def near_words(self, words: list[str], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of positions: a query, and a word of the trie one letter from it that a surplus first leads to."""
         asked, begins = joined_letters(words)
+        asked_counts = np.ascontiguousarray(counts.T)
         waiting, found = {}, []
 
         def verify(size: int):
@@ -111,14 +114,12 @@ class Trie:
             first, last = self.counts[low], self.counts[high - 1]
             apart = np.flatnonzero(first[level:] != last[level:])
             fork = level + apart[0] if len(apart) else len(first)
-            if fork > level:
-                change = first[level:fork] - counts[live, level:fork]
-                total = spent + np.abs(change).sum(1)
-                balance = (spent == 1)[:, None] + np.cumsum(change, axis=1)
-                fits = (total <= 2) & (balance.min(1) >= 0) & (balance.max(1) <= 1)
-                live, spent = live[fits], total[fits]
-            if not len(live):
-                return
+            for at in range(level, fork):
+                change = first[at] - asked_counts[at][live]
+                fits = (change == 0) | (change == np.take(NEXT_CHANGE, spent))
+                live, spent = live[fits], (spent + np.abs(change))[fits]
+                if not len(live):
+                    return
             if fork == len(first):
                 size = int(first.sum())
                 held = waiting.setdefault(size, {"pairs": [], "n": 0})

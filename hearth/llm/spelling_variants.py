@@ -34,7 +34,7 @@ NODE_WORDS = 20_000
 #: Different words that a task counts before it hands the counts on.
 COUNTED_WORDS = 200_000
 #: Letters of candidate pairs compared at once.
-BATCH_LETTERS = 1 << 23
+BATCH_LETTERS = 1 << 20
 
 
 def count_words(docs: DataFrame, text_col: str) -> DataFrame:
@@ -159,7 +159,7 @@ def near_pairs(vocabulary: DataFrame) -> DataFrame:
     queries = counted.withColumn("node", F.explode(reachable_nodes(F.col("counts"), depth)))
 
     def matrix(table: pa.Table, name: str) -> np.ndarray:
-        return table[name].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1).astype(np.int64)
+        return table[name].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         if not asked.num_rows or not held.num_rows:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearth.llm.texts import column, unused, without
+
 #: Layouts that hold a list of turns: the list, its role field and its text field. The first that fits applies.
 TURN_LISTS = [("messages", "role", "content"), ("messages", "role", "text"), ("conversations", "from", "value")]
 #: Layouts with one field per turn: role and the fields whose texts make up the turn. Used where no list of turns fits.
@@ -22,7 +24,7 @@ TURN_FIELDS = [
 ]
 #: A field that holds a first turn of its own, in any layout.
 SYSTEM = "system"
-#: Other names of the roles.
+#: The roles' names in records that say who a turn is from; other layouts keep their own.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 #: Characters with a meaning in the template, and what stands for them inside a role or text.
 ESCAPES = {"\\": "\\b", "<": "\\l", ">": "\\g"}
@@ -49,11 +51,13 @@ def canonical_turns(record: Column) -> Column:
 
     Missing roles and texts become empty.
     """
+    named = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
     layouts = []
     for items, role, text in TURN_LISTS:
+        name = (lambda r: F.coalesce(named[r], r)) if role == "from" else (lambda r: r)
         found = F.try_variant_get(record, f"$.{items}", f"array<struct<`{role}`: string, `{text}`: string>>")
         layouts.append(([f"{items}.{role}", f"{items}.{text}"],
-                        F.transform(found, lambda t: F.struct(t[role].alias("role"), t[text].alias("text")))))
+                        F.transform(found, lambda t: F.struct(name(t[role]).alias("role"), t[text].alias("text")))))
     turn = lambda role, fields: F.struct(F.lit(role).alias("role"), F.concat_ws("\n", *[
         F.nullif(F.variant_get(record, f"$.{f}", "string"), F.lit("")) for f in fields]).alias("text"))
     for turns in TURN_FIELDS:
@@ -62,9 +66,8 @@ def canonical_turns(record: Column) -> Column:
     for paths, mapped in reversed(layouts):
         turns = F.when(has_layout(record, paths), mapped).otherwise(turns)
     turns = F.when(has_path(record, SYSTEM), F.concat(F.array(turn("system", [SYSTEM])), turns)).otherwise(turns)
-    named = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
     return F.transform(turns, lambda t: F.struct(
-        F.coalesce(named[t["role"]], t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
+        F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
 
 
 def escaped(text: Column) -> Column:
@@ -86,11 +89,12 @@ def format_chats(df: DataFrame, record_col: str, keep: list[str], loss_role: str
     the turn's end mark are under the loss mask, all of the text for ``loss_role`` and 0
     for others. Both are null where the record's layout is not known.
     """
-    turns = df.select(*keep, F.transform(canonical_turns(F.col(record_col)), lambda t: F.struct(
-        t["role"].alias("role"), escaped(t["text"]).alias("text"))).alias("turns"))
-    written = F.transform("turns", lambda t: F.concat(F.lit("<turn "), escaped(t["role"]), F.lit(">"), t["text"], F.lit("</turn>\n")))
-    lengths = F.transform("turns", lambda t: F.when(t["role"] == loss_role, F.char_length(t["text"])).otherwise(0))
-    return turns.select(*keep, F.array_join(written, "").alias("formatted"), lengths.alias("loss_lengths"))
+    kept, turns = [column(c) for c in without(keep, ["formatted", "loss_lengths"])], unused("turns", keep)
+    texts = df.select(*kept, F.transform(canonical_turns(column(record_col)), lambda t: F.struct(
+        t["role"].alias("role"), escaped(t["text"]).alias("text"))).alias(turns))
+    written = F.transform(turns, lambda t: F.concat(F.lit("<turn "), escaped(t["role"]), F.lit(">"), t["text"], F.lit("</turn>\n")))
+    lengths = F.transform(turns, lambda t: F.when(t["role"] == loss_role, F.char_length(t["text"])).otherwise(0))
+    return texts.select(*kept, F.array_join(written, "").alias("formatted"), lengths.alias("loss_lengths"))
 
 
 def _written_turns(formatted: Column) -> Column:

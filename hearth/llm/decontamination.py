@@ -130,7 +130,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str, item_co
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col: str,
                               item_text_col: str, n: int = 10) -> DataFrame:
     """``docs`` with benchmark passages cut out of their texts; documents of nothing else are dropped."""
-    own = without(docs.columns, ["n_words", "n_hit", "hit_items", "clean_text"])
-    found = benchmark_hits(docs, benchmark, text_col, item_col, item_text_col, [c for c in own if c != text_col], n, clean=True)
+    rows = docs.select(F.struct(*[column(c) for c in docs.columns if c != text_col]).alias("row"), column(text_col).alias("text"))
+    found = benchmark_hits(rows, benchmark, "text", item_col, item_text_col, ["row"], n, clean=True)
     left = found.where((F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words")))
-    return left.select(*[F.col("clean_text").alias(c) if c == text_col else column(c) for c in own])
+    return left.select("row.*", F.col("clean_text").alias(text_col)).select(*[column(c) for c in docs.columns])

@@ -38,7 +38,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once passages of 13 or more words that an earlier one has are cut out."""
     found = repeats.cut_repeats(_documents(spark, tables_dir), "doc_id", "text", ["doc_id"], min_words=13)
-    words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
+    words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 

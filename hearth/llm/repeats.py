@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.texts import WordHashes, column, gram_hashes, map_texts, running_least, shuffles_freed, without
+from hearth.llm.texts import WordHashes, column, gram_hashes, map_texts, running_least, shuffles_freed, unused
 from hearth.session import scratch_path
 
 
@@ -77,18 +77,21 @@ def cut_repeats(docs: DataFrame, id_col: str, text_col: str, keep: list[str], mi
 
     A word goes if it lies in a run of ``min_words`` words that also occurs in a document
     with a smaller id; all comparisons are made on the given texts. White space around a
-    cut stays. Texts that are null or shorter have no such run, and rows without an id
+    cut stays. Texts that are null (which they stay) or shorter have no such run, and rows without an id
     neither lose words nor make others lose any. Repeated rows have one id and keep both.
     """
     found = repeated_windows(docs, id_col, text_col, min_words)
-    taken = ["n_words", "n_removed", "kept_text", *found.columns]
-    joined = docs.select(*[column(c) for c in docs.columns if c in {id_col, text_col, *without(keep, taken)}]).join(
-        found, (column(id_col) == F.col("repeat_id")) & (F.xxhash64(column(text_col)) == F.col("repeat_text")), "left")
+    repeat_id, repeat_text, starts = names = [unused(c, docs.columns) for c in found.columns]
+    joined = docs.join(found.toDF(*names), (column(id_col) == F.col(repeat_id)) & (F.xxhash64(column(text_col)) == F.col(repeat_text)), "left")
 
     def cut(texts, starts):
         counts, removed, kept = [], [], []
         for text, places in zip(texts, starts):
-            text = text or b""
+            if text is None:
+                counts.append(0)
+                removed.append(0)
+                kept.append(None)
+                continue
             n, gone = len(text.split()), 0
             if places:
                 places, spans, parts, at = sorted(places), [m.span() for m in re.finditer(rb"[^ \t-\r]+", text)], [], 0
@@ -103,4 +106,12 @@ def cut_repeats(docs: DataFrame, id_col: str, text_col: str, keep: list[str], mi
             kept.append(text.decode("utf-8", "replace"))
         return counts, removed, kept
 
-    return map_texts(joined, text_col, {"n_words": "long", "n_removed": "long", "kept_text": "string"}, cut, keep, beside=["starts"])
+    return map_texts(joined, text_col, {"n_words": "long", "n_removed": "long", "kept_text": "string"}, cut, keep, beside=[starts])
+
+
+def drop_repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: int = 13) -> DataFrame:
+    """``docs`` with the passages that ``cut_repeats`` finds cut out of their texts; documents of nothing else are dropped."""
+    others = F.struct(*[column(c) for c in docs.columns if c != text_col]).alias("row")
+    cut = cut_repeats(docs.select(others, column(id_col).alias("id"), column(text_col).alias("text")), "id", "text", ["row"], min_words)
+    left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+    return left.select("row.*", F.col("kept_text").alias(text_col)).select(*[column(c) for c in docs.columns])

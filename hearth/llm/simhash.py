@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.components import connected_components
-from hearth.llm.texts import column, map_texts, without
+from hearth.llm.texts import column, map_texts, unused
 from hearth.session import checkpoint_dir
 
 BITS = 64
@@ -154,7 +154,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle_wo
     exact copies of their texts.
     """
     found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    copies = found.where(column(id_col) != F.col("component_id")).select(column(id_col).alias("copy_id")).distinct()
+    copy_id, unnamed_text = unused("copy_id", docs.columns), unused("unnamed_text", docs.columns)
+    copies = found.where(column(id_col) != F.col("component_id")).select(column(id_col).alias(copy_id)).distinct()
     unnamed = F.when(column(id_col).isNull(), F.xxhash64(column(text_col)))
-    kept = docs.join(copies, column(id_col) == F.col("copy_id"), "left_anti").withColumn("unnamed_text", unnamed)
-    return kept.dropDuplicates([id_col, "unnamed_text"]).select(*[column(c) for c in without(docs.columns, ["unnamed_text"])])
+    kept = docs.join(copies, column(id_col) == F.col(copy_id), "left_anti").withColumn(unnamed_text, unnamed)
+    return kept.dropDuplicates([id_col, unnamed_text]).drop(unnamed_text)

@@ -31,6 +31,13 @@ def without(columns: list[str], names) -> list[str]:
     return [c for c in columns if c.lower() not in taken]
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, with as many underscores after it as make it differ from all ``columns``."""
+    while not without([name], columns):
+        name += "_"
+    return name
+
+
 def map_texts(df: DataFrame, text_col: str, result: dict[str, str], compute: Callable[[list], tuple],
               keep: list[str], beside: list[str] = ()) -> DataFrame:
     """The ``keep`` columns of ``df`` beside columns computed from its texts, one Arrow batch at a time.

@@ -50,3 +50,10 @@ def test_fields_without_turns_do_not_matter(spark):
     df = spark.createDataFrame([(i, json.dumps(r)) for i, (r, _) in enumerate(records)], "i int, j string").select("i", F.parse_json("j").alias("r"))
     got = chat.format_chats(df, "r", ["i"]).select("i", chat.read_turns(F.col("formatted")).alias("t")).orderBy("i").collect()
     assert [r["t"] and [tuple(t) for t in r["t"]] for r in got] == [turns for _, turns in records]
+
+
+def test_listed_messages_keep_their_roles_and_extra_columns_stay(spark):
+    rows = [(1, 0, "human", "a"), (1, 1, "gpt", "b"), (1, 2, "assistant", "c")]
+    records = chat.conversation_records(spark.createDataFrame(rows, "c long, t long, role string, text string"), "c", "t", "role", "text")
+    written = chat.format_chats(records.selectExpr("*", "'x' AS turns", "'y' AS formatted"), "record", ["c", "turns", "formatted"])
+    assert read_back(written) == ([("human", "a"), ("gpt", "b"), ("assistant", "c")], "c") and written.first()["turns"] == "x"

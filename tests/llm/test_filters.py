@@ -93,6 +93,35 @@ def test_quality_rejects_what_the_labels_call_bad(spark):
     got = quality.score_quality(docs, good, "id", "text", "host", "path", "quality", ["id", "text"]).collect()
     assert len(got) == 401 and all(r["accepted"] == (r["id"] % 4 != 0) for r in got if r["id"] is not None)
     assert quality.score_quality(docs.limit(0), good, "id", "text", "host", "path", "quality", ["id"]).count() == 0
+    kept = quality.drop_poor_documents(docs, good, "id", "text", "host", "path", "quality")
+    assert kept.columns == docs.columns and {r["id"] for r in kept.collect()} - {None} == {i for i in range(400) if i % 4}
+
+
+def plain_strength(groups):
+    """Documents that a prior counts as, from lists of the documents' scores."""
+    n = sum(map(len, groups))
+    mean = sum(map(sum, groups)) / n
+    between = sum(sum(g) ** 2 / len(g) for g in groups) / n - mean ** 2 - mean * (1 - mean) * len(groups) / n
+    return min(1e6, max(1.0, mean * (1 - mean) / max(between, 1e-9) - 1))
+
+
+def test_site_scores_match_plain_posteriors_of_the_other_documents(spark):
+    docs = labelled(spark, lambda t: t.upper() if len(t) % 2 else t)
+    rows = quality.score_quality(docs, docs.selectExpr("id", "1 - label AS quality"), "id", "text", "host", "path", "quality",
+                                 ["id", "host", "path"]).collect()
+    hosts, paths = {}, {}
+    for r in rows:
+        hosts.setdefault(r["host"], []).append(r["document_score"])
+        paths.setdefault((r["host"], r["path"]), []).append(r["document_score"])
+    overall = sum(r["document_score"] for r in rows) / len(rows)
+    of_host, of_path = plain_strength(list(hosts.values())), plain_strength(list(paths.values()))
+    odds = lambda p: math.log(p / (1 - p))
+    for r in rows:
+        own, host, path = r["document_score"], hosts[r["host"]], paths[r["host"], r["path"]]
+        expected = (sum(host) - own + of_host * overall) / (len(host) - 1 + of_host)
+        expected = (sum(path) - own + of_path * expected) / (len(path) - 1 + of_path)
+        assert r["site_score"] == pytest.approx(expected, rel=1e-6)
+        assert r["quality"] == pytest.approx(1 / (1 + math.exp(odds(overall) - odds(own) - odds(expected))), rel=1e-6)
 
 
 def test_rare_insults_are_learned_from_unrelated_documents(spark):

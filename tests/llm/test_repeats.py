@@ -35,6 +35,6 @@ def test_cuts_match_brute_force(spark):
     rows += [rows[20], (20, "other text with the same id " + " ".join(passages[3]))]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, starts string")
     got = cut_repeats(docs, "doc_id", "text", ["doc_id", "starts"]).collect()
-    assert sorted(((r["doc_id"], r["n_words"], " ".join(r["kept_text"].split())) for r in got), key=str) == plain_cut(rows, 13)
-    assert all(r["n_removed"] == r["n_words"] - len(r["kept_text"].split()) for r in got)
+    assert sorted(((r["doc_id"], r["n_words"], " ".join((r["kept_text"] or "").split())) for r in got), key=str) == plain_cut(rows, 13)
+    assert all(r["n_removed"] == r["n_words"] - len((r["kept_text"] or "").split()) for r in got)
     assert cut_repeats(docs.limit(0), "doc_id", "text", ["doc_id"]).count() == 0

@@ -62,5 +62,5 @@ def test_variants_match_brute_force(spark):
 
 
 def test_split_nodes_find_the_same(spark, monkeypatch):
-    monkeypatch.setattr(variants, "NODE_WORDS", 5)
+    monkeypatch.setattr(variants, "NODE_WORDS", 60)
     compared(spark, list(texts(random.Random(8)))[:30], min_letters=3, min_count=1, ratio=1.5)

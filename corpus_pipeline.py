@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from hearth.llm import bpe, decontamination, quality, repeats, simhash
 from hearth.llm.jobs import byte_bpe_path
+from hearth.llm.texts import column, unused, without
 from hearth.session import scratch_path
 from hearth.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
-    scored = quality.score_quality(docs, read_table(spark, tables_dir, "labels"), "doc_id", "text", "source", "lang", "quality", docs.columns)
-    return scored.where("accepted").select(docs.columns)
+    return quality.drop_poor_documents(docs, read_table(spark, tables_dir, "labels"), "doc_id", "text", "source", "lang", "quality")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,10 +28,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages of 13 or more words that an earlier document has; documents of nothing else go."""
-    cut = repeats.cut_repeats(docs, "doc_id", "text", docs.columns, min_words=13)
-    left = cut.where("n_removed = 0 or n_removed < n_words")
-    return left.select(*[F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")).alias(c) if c == "text"
-                         else c for c in docs.columns])
+    return repeats.drop_repeated_passages(docs, "doc_id", "text", min_words=13)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,13 +39,15 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents as token ids, ready for training, each decoded again to compare it with its text.
 
+    Columns of ``docs`` that are called like the new ones give way to them.
+
     ``decoded_sha256`` is the digest of the decoded text; ``restored`` tells whether that is the text.
     """
-    kept = [c for c in docs.columns if c != "text"]
-    digested = docs.withColumn("text_sha256", F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256))
-    ids = bpe.encode_texts(digested, "text", byte_bpe_path(), [*kept, "text_sha256"])
+    kept, digest = without(docs.columns, ["text", "token_ids", "n_tokens", "decoded_text", "decoded_sha256", "restored"]), unused("text_sha256", docs.columns)
+    digested = docs.withColumn(digest, F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256))
+    ids = bpe.encode_texts(digested, "text", byte_bpe_path(), [*kept, digest])
     decoded = bpe.decode_texts(ids, "token_ids", byte_bpe_path(), ids.columns).withColumn("decoded_sha256", F.sha2("decoded_text", 256))
-    return decoded.select(*kept, "token_ids", "n_tokens", "decoded_sha256", (F.col("decoded_sha256") == F.col("text_sha256")).alias("restored"))
+    return decoded.select(*[column(c) for c in kept], "token_ids", "n_tokens", "decoded_sha256", (F.col("decoded_sha256") == F.col(digest)).alias("restored"))
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.texts import column, map_texts, unused, without
+from hearth.llm.texts import column, map_texts, stored, unused, without
 from hearth.session import checkpoint_dir
 
 #: Bounds of a probability before its log odds are taken.
@@ -118,5 +118,5 @@ def drop_poor_documents(docs: DataFrame, labels: DataFrame, id_col: str, text_co
     digest = unused("text_digest", docs.columns)
     scored = score_quality(docs.withColumn(digest, F.xxhash64(column(text_col))), labels, id_col, text_col, host_col, path_col, label_col, [id_col, digest])
     poor_id, poor_digest = unused("poor_id", docs.columns), unused("poor_digest", docs.columns)
-    poor = scored.where(~F.col("accepted")).select(column(id_col).alias(poor_id), F.col(digest).alias(poor_digest)).distinct()
+    poor = stored(scored.where(~F.col("accepted")).select(column(id_col).alias(poor_id), F.col(digest).alias(poor_digest)).distinct(), "poor-documents")
     return docs.join(poor, column(id_col).eqNullSafe(F.col(poor_id)) & (F.xxhash64(column(text_col)) == F.col(poor_digest)), "left_anti")

@@ -17,8 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.texts import WordHashes, column, gram_hashes, map_texts, running_least, shuffles_freed, unused
-from hearth.session import scratch_path
+from hearth.llm.texts import WordHashes, column, gram_hashes, map_texts, running_least, shuffles_freed, stored, unused
 
 
 def anchors_of_windows(hashes: np.ndarray, min_words: int) -> np.ndarray:
@@ -48,11 +47,6 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int
                  for t, s in zip(column_of_texts, shared)]
         return [f[0] for f in found], [f[1].view(np.int64) for f in found]
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     def several(df: DataFrame, key: str) -> DataFrame:
         """Keys of more than one document, with the smallest."""
         return df.groupBy(key).agg(F.min("repeat_id").alias("first_id"), F.max("repeat_id").alias("last_id")).where(

@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.components import connected_components
-from hearth.llm.texts import column, map_texts, unused
+from hearth.llm.texts import column, map_texts, stored, unused
 from hearth.session import checkpoint_dir
 
 BITS = 64
 #: Fingerprints read to estimate how often groups of bits agree; the estimate steers cost, never results.
 SAMPLE = 4096
+#: What a row sent to meet its candidates costs, in candidates: it is sorted and shuffled, they are only compared.
+SENT_COST = 10
 #: What one more probe costs beside its rows, in rows: every probe is also a part of the query plan.
 PROBE_COST = 10_000
 #: Shingles whose bits are summed at once.
@@ -88,7 +90,7 @@ def plan_thresholds(sample: np.ndarray, rows: int, max_bits: int) -> list[tuple[
                 for t in range(-1, max_bits - spent + 1):
                     probes = sum(comb(size, i) for i in range(t + 1))
                     agree = max((apart <= t).mean() if len(apart) else 0, probes / 2.0 ** size) if t >= 0 else 0
-                    total = cost + (rows + PROBE_COST) * probes + rows * rows / 2 * agree
+                    total = cost + (rows + PROBE_COST) * SENT_COST * probes + rows * rows / 2 * agree
                     if total < step.get(spent + t + 1, (float("inf"),))[0]:
                         step[spent + t + 1] = (total, [*chosen, (mask, t)])
             cheapest = step
@@ -153,9 +155,13 @@ def drop_near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle_wo
     Repeated rows of that document count as copies. Rows without an id stay, less
     exact copies of their texts.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    copy_id, unnamed_text = unused("copy_id", docs.columns), unused("unnamed_text", docs.columns)
-    copies = found.where(column(id_col) != F.col("component_id")).select(column(id_col).alias(copy_id)).distinct()
+    copy_id, repeated, digest = (unused(n, docs.columns) for n in ("copy_id", "repeated", "text_digest"))
+    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits).where(column(id_col).isNotNull())
+    marked = stored(found.groupBy(column(id_col).alias(copy_id)).agg(
+        (F.min("component_id") == F.col(copy_id)).alias(repeated), F.count("*").alias("n")).where(~F.col(repeated) | (F.col("n") > 1)).drop("n"), "copies")
+    same_id = column(id_col) == F.col(copy_id)
+    # only rows that share an id, or have none, are compared with each other as whole texts
+    alone = docs.where(column(id_col).isNotNull()).join(marked, same_id, "left_anti")
+    several = docs.join(marked.where(repeated), same_id, "left_semi").unionByName(docs.where(column(id_col).isNull()))
     unnamed = F.when(column(id_col).isNull(), F.xxhash64(column(text_col)))
-    kept = docs.join(copies, column(id_col) == F.col(copy_id), "left_anti").withColumn(unnamed_text, unnamed)
-    return kept.dropDuplicates([id_col, unnamed_text]).drop(unnamed_text)
+    return alone.unionByName(several.withColumn(digest, unnamed).dropDuplicates([id_col, digest]).drop(digest))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearth.session import scratch_path
+
 ARROW_TYPES = {
     "long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(),
     "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()),
@@ -132,6 +134,13 @@ def split_at_spaces(text: str) -> list[str]:
     return _SPACE_AFTER_TEXT.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read again, so that later joins know its size."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession):
     """Within it, a finished query's shuffle files go at once, so that steps don't pile theirs up."""

@@ -58,15 +58,20 @@ def import_header_csv(spark: SparkSession, csv_path: str, output_path: str | Non
     """Store a CSV with a header line as a typed table and report what each of its columns holds.
 
     All values of a column decide its type: integer, double (NaN included), timestamp or
-    string. An empty field is missing. The report has ``position, column_name, data_type,
+    string. Integers beyond 64 bits are stored as decimals of 38 digits, or as text if one is
+    longer. An empty field is missing. The report has ``position, column_name, data_type,
     n_values, n_missing``.
     """
     out = output_path or scratch_path(spark, "imported")
     rows = csv.read_text_csv(spark, csv_path)
     report = profiling.text_columns(rows)
     kinds = {r["column_name"]: r["data_type"] for r in report.collect()}
-    rows.select(*[F.col(f"`{c}`").try_cast("bigint" if k == "integer" else k).alias(c) for c, k in kinds.items()]
-                ).write.mode("overwrite").parquet(out)
+    whole = [c for c, k in kinds.items() if k == "integer"]
+    fits = lambda c, kind: F.coalesce(F.bool_and(F.col(f"`{c}`").isNull() | F.col(f"`{c}`").try_cast(kind).isNotNull()), F.lit(True))
+    if whole:
+        found = rows.agg(*[F.struct(fits(c, "bigint").alias("long"), fits(c, "decimal(38,0)").alias("decimal")).alias(str(i)) for i, c in enumerate(whole)]).first()
+        kinds |= {c: "bigint" if f["long"] else "decimal(38,0)" if f["decimal"] else "string" for c, f in zip(whole, found)}
+    rows.select(*[F.col(f"`{c}`").try_cast(k).alias(c) for c, k in kinds.items()]).write.mode("overwrite").parquet(out)
     return report
 
 

@@ -14,12 +14,14 @@ from pyspark.sql import types as T
 
 from hearth.functions.parsing import parse_date, parse_price
 from hearth.sales import SALES_SCHEMA
+from hearth.session import scratch_path
+from hearth.sources import records
 
 # Microsecond timestamps with an explicit offset, so a round trip is exact in any session time zone.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Doubles with an exponent, as Spark writes large ones.
 EXPONENT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+$"
-# Rows per written file: a file whose fields may hold line breaks cannot be split when it is read.
+# Rows per written file, for readers that take a file with line breaks in fields as a whole.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -35,17 +37,31 @@ def read_typed_csv(
     quotes belongs to the field.
     """
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
-    rows = (
-        spark.read.schema(text)
-        .option("header", header)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    rows = _read_rows(spark, path, text, header)
     return rows.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema])
 
 
+def _read_rows(spark: SparkSession, path: str, schema: T.StructType | None, header: bool) -> DataFrame:
+    """The rows of CSV files, by many tasks also where one file is large.
+
+    Files whose every record is one line are split by Spark's own reader. Where fields hold
+    line breaks, whole records are put together first. Without a ``schema`` types are inferred.
+    """
+    reader = spark.read.options(header=header, escape='"', mode="PERMISSIVE", inferSchema=schema is None)
+    lines = records.text_lines(spark, path)
+    if not records.has_broken_lines(lines):
+        return (reader.schema(schema) if schema else reader).csv(path)
+    if schema is None:
+        # types don't depend on the kind of white space in a text, so they are inferred from records on one line each
+        flat = scratch_path(spark, "csv-records")
+        records.whole_records(lines, header).select(F.translate("record", "\r\n", "  ")).write.text(flat)
+        kinds = reader.option("header", False).csv(flat).schema
+        names = spark.read.options(header=header, escape='"', multiLine=True).csv(path).columns
+        schema = T.StructType([T.StructField(n, k.dataType) for n, k in zip(names, kinds)])
+    fields = F.from_csv("record", F.lit(schema.toDDL()), {"escape": '"', "mode": "PERMISSIVE"})
+    return records.whole_records(lines, header).select(fields.alias("fields")).select("fields.*")
+
+
 def _typed(text: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.DoubleType):
         return F.coalesce(parse_price(text), F.when(text.rlike(EXPONENT_PATTERN), text.try_cast("double")))
@@ -55,23 +71,17 @@ def _typed(text: Column, kind: T.DataType) -> Column:
 
 
 def read_inferred_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Read a CSV file that carries a header line, taking names from it and inferring types.
+    """Read CSV files that carry a header line, taking names from it and inferring types.
 
-    Inference costs an extra pass over the input; use it for small subset files,
-    not for production extracts.
+    Inference costs an extra pass over the input.
     """
-    return (
-        spark.read.option("header", header)
-        .option("inferSchema", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    return _read_rows(spark, path, None, header)
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with a header line, every column as text and empty fields as null."""
-    rows = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    names = spark.read.options(header=True, escape='"', multiLine=True).csv(path).columns
+    rows = _read_rows(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in names]), header=True)
     return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,13 +78,11 @@ def number_rows(df: DataFrame, order_by: Sequence[str], position: str = "positio
     checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     sizes = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
-    offsets, at = {-1: 0}, 0
-    for part, count in sizes:
-        offsets[part] = at
-        at += count
-    start = F.element_at(F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]), F.col("_part"))
+    offsets = [(part, at - count) for (part, count), at in zip(sizes, accumulate(count for _, count in sizes))]
+    starts = df.sparkSession.createDataFrame(offsets, "_part int, _start long")
     within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    return ranged.withColumn(position, (start + within).cast("bigint")).drop("_part")
+    return ranged.withColumn(position, within).join(starts, "_part").withColumn(
+        position, (F.col("_start") + F.col(position)).cast("bigint")).drop("_part", "_start")
 
 
 def first_n_rows(df: DataFrame, n: int, order_by: Sequence[str], position: str = "position",

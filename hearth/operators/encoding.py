@@ -2,10 +2,10 @@
 
 Levels are numbered by descending row count, ties by ascending text (code-point
 order), which is the order Spark's ``StringIndexer`` uses by default. The level
-table is computed with one shuffle over all feature columns at once; its size is
-the number of distinct levels, which is also the width of the model's feature
-vector, so it is checked against ``MAX_LEVELS`` before it is handed to the
-executors inside a ``StringIndexerModel``.
+table is computed with one shuffle over all feature columns at once. In long form, one row per
+sale and column, the levels are joined to the rows from a stored table and may be any number.
+Model features are vectors as wide as there are levels, so for these the number is checked
+against ``MAX_LEVELS`` before the levels are handed to the executors inside a ``StringIndexerModel``.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.operators.profiling import level_counts, stack_columns
+from hearth.session import scratch_path
 
 # Upper bound on the levels of all encoded columns together: a one-hot block wider
 # than this is not a usable model feature and would not fit a broadcast.
@@ -105,68 +106,66 @@ def by_levels(df: DataFrame, index_cols: Sequence[str]) -> tuple[list[str], list
     return [c for c in index_cols if counts[c] > 1], [c for c in index_cols if counts[c] <= 1]
 
 
-def one_hot_long(df: DataFrame, levels: Mapping[str, list[str]], cols: Sequence[str],
-                 key: str) -> DataFrame:
-    """One row per input row and column: vector ``size`` and ``active_index`` (null for the last level)."""
-    indexed = index_categories(df, levels, cols)
-    items = []
-    for c in cols:
-        size = len(levels[c]) - 1
-        idx = F.col(c + "_encoded").cast("int")
-        items.append(F.struct(
-            F.lit(c).alias("column_name"), F.lit(size).cast("int").alias("size"),
-            F.when(idx < F.lit(size), idx).alias("active_index"),
-        ))
-    return indexed.select(key, F.explode(F.array(*items)).alias("_h")).select(
-        key, "_h.column_name", "_h.size", "_h.active_index")
-
-
-def block_offsets(levels: Mapping[str, list[str]], cols: Sequence[str], n_numeric: int,
-                  drop_last: bool = True) -> tuple[dict[str, int], int]:
-    """Start slot of each one-hot block after ``n_numeric`` leading slots, and the total width."""
-    offsets, at = {}, n_numeric
+def level_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``column_name, level, level_index, n_levels`` of every distinct value of ``cols``, as a stored table.
+
+    Its size is then known, so that Spark sends a small one to every executor and joins a large
+    one by its levels, splitting those that many rows have.
+    """
+    path = scratch_path(df.sparkSession, "levels")
+    n_levels = F.count(F.lit(1)).over(Window.partitionBy("column_name")).cast("int")
+    category_levels(df, cols).withColumn("n_levels", n_levels).drop("n_rows").write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def one_hot_long(df: DataFrame, levels: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
+    """One row per input row and column: vector ``size`` and ``active_index`` (null for the last level).
+
+    ``levels`` is a ``level_table``; values that it lacks, nulls included, give no row.
+    """
+    size = F.col("n_levels") - 1
+    return stack_columns(df, cols, keep=[key]).join(levels, ["column_name", "level"]).select(
+        key, "column_name", size.alias("size"), F.when(F.col("level_index") < size, F.col("level_index")).alias("active_index"))
+
+
+def block_starts(levels: DataFrame, cols: Sequence[str], n_numeric: int) -> tuple[dict[str, int], int]:
+    """First slot of each one-hot block after ``n_numeric`` leading slots, and the total width; the last level of each has no slot."""
+    sizes = {r["column_name"]: r["n_levels"] for r in levels.select("column_name", "n_levels").distinct().collect()}
+    starts, at = {}, n_numeric
     for c in cols:
-        offsets[c] = at
-        at += len(levels[c]) - (1 if drop_last else 0)
-    return offsets, at
+        starts[c] = at
+        at += max(0, sizes.get(c, 0) - 1)
+    return starts, at
+
 
+def _level_slots(levels: DataFrame, starts: Mapping[str, int]) -> DataFrame:
+    """``column_name, level, slot`` of every level that has a slot."""
+    start = F.coalesce(*[F.when(F.col("column_name") == c, F.lit(at)) for c, at in starts.items()])
+    return levels.where(F.col("level_index") < F.col("n_levels") - 1).select("column_name", "level", (start + F.col("level_index")).alias("slot")).where("slot is not null")
 
-def design_matrix_long(df: DataFrame, levels: Mapping[str, list[str]], label_levels: list[str],
-                       key: str, label: str, numeric: Sequence[str], cols: Sequence[str]) -> DataFrame:
+
+def design_matrix_long(df: DataFrame, levels: DataFrame, key: str, label: str, numeric: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Non-zero slots of each row's feature vector: ``key, label_index, width, slot, value``.
 
     Slots follow formula order: the numeric columns, then one block per
     categorical column (dropping its last level). Zero numeric values give no row.
+    ``levels`` is a ``level_table`` of ``cols`` and ``label``.
     """
-    offsets, width = block_offsets(levels, cols, len(numeric))
-    all_levels = dict(levels)
-    all_levels[label] = label_levels
-    indexed = index_categories(df, all_levels, [label, *cols])
-    entries = []
-    for j, c in enumerate(numeric):
-        v = F.col(c).cast("double")
-        entries.append(F.when(v != F.lit(0.0), F.struct(F.lit(j).alias("slot"), v.alias("value"))))
-    for c in cols:
-        size = len(levels[c]) - 1
-        idx = F.col(c + "_encoded").cast("int")
-        entries.append(F.when(idx < F.lit(size), F.struct(
-            (idx + F.lit(offsets[c])).cast("int").alias("slot"), F.lit(1.0).alias("value"))))
-    slots = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return indexed.select(
-        key, F.col(label + "_encoded").cast("int").alias("label_index"),
-        F.lit(width).cast("int").alias("width"), F.explode(slots).alias("_s"),
-    ).select(key, "label_index", "width", "_s.slot", "_s.value")
-
-
-def slot_map(spark: SparkSession, levels: Mapping[str, list[str]], numeric: Sequence[str],
-             cols: Sequence[str]) -> DataFrame:
+    starts, width = block_starts(levels, cols, len(numeric))
+    classes = levels.where(F.col("column_name") == label).select(F.col("level").alias("_label"), F.col("level_index").alias("label_index"))
+    rows = df.join(classes, F.col(label) == F.col("_label")).withColumn("width", F.lit(width))
+    kept = [key, "label_index", "width"]
+    numbers = F.array(*[F.struct(F.lit(j).alias("slot"), F.col(c).cast("double").alias("value")) for j, c in enumerate(numeric)])
+    of_numbers = rows.select(*kept, F.explode(numbers).alias("_s")).select(*kept, "_s.slot", "_s.value").where("value != 0")
+    of_levels = stack_columns(rows, cols, keep=kept).join(_level_slots(levels, starts), ["column_name", "level"]).select(*kept, "slot", F.lit(1.0).alias("value"))
+    return of_numbers.unionByName(of_levels)
+
+
+def slot_map(levels: DataFrame, numeric: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """``slot, source_column, level`` for every slot of the design matrix."""
-    rows = [(j, c, None) for j, c in enumerate(numeric)]
-    offsets, _ = block_offsets(levels, cols, len(numeric))
-    for c in cols:
-        for i, lv in enumerate(levels[c][:-1]):
-            rows.append((offsets[c] + i, c, lv))
-    return spark.createDataFrame(rows, "slot int, source_column string, level string")
+    starts, _ = block_starts(levels, cols, len(numeric))
+    numbers = levels.sparkSession.createDataFrame([(j, c, None) for j, c in enumerate(numeric)], "slot int, source_column string, level string")
+    return numbers.unionByName(_level_slots(levels, starts).select("slot", F.col("column_name").alias("source_column"), "level"))
 
 
 def assemble_features(df: DataFrame, levels: Mapping[str, list[str]], numeric: Sequence[str],

@@ -38,7 +38,7 @@ def model_table_of(sales: DataFrame, k: int = CV_FOLDS) -> DataFrame:
     table = encoding.assemble_features(sales, levels, NUMERIC_FEATURES, FEATURE_COLUMNS)
     table = sampling.random_split(table, SPLIT_WEIGHTS, KEY, SEED)
     table = sampling.assign_folds(table, KEY, k, SEED)
-    return cut_lineage(table.select(KEY, LABEL, "features", "split", "fold"))
+    return cut_lineage(table.select(KEY, LABEL, "features", "split", "fold"), KEY)
 
 
 def _split(table: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,11 +99,11 @@ def iteration_sweep_raw_features(spark: SparkSession, tables_dir: str) -> DataFr
     an all-zero block, and a testing label never seen in training counts as wrong.
     """
     sales = complete_sales(spark, tables_dir).select(KEY, LABEL, *NUMERIC_FEATURES, *FEATURE_COLUMNS)
-    sales = cut_lineage(sampling.random_split(sales, SPLIT_WEIGHTS, KEY, SEED))
+    sales = cut_lineage(sampling.random_split(sales, SPLIT_WEIGHTS, KEY, SEED), KEY)
     train_rows = sales.filter(F.col("split") == "training")
     levels = encoding.learn_levels(train_rows, FEATURE_COLUMNS)
     table = encoding.assemble_features(sales, levels, NUMERIC_FEATURES, FEATURE_COLUMNS, unseen="keep")
-    table = cut_lineage(table.select(KEY, LABEL, "features", "split"))
+    table = cut_lineage(table.select(KEY, LABEL, "features", "split"), KEY)
     train, test = _split(table)
     return selection.iteration_sweep(train, test, LABEL, SWEEP_ITERATIONS)
 
@@ -115,10 +115,10 @@ def classifier_accuracy_by_year(spark: SparkSession, tables_dir: str, first_year
     sales. Categories are learned from training rows only.
     """
     sales = cut_lineage(complete_sales(spark, tables_dir).select(
-        LABEL, *NUMERIC_FEATURES, *FEATURE_COLUMNS, utc_year().alias("year")))
+        KEY, LABEL, *NUMERIC_FEATURES, *FEATURE_COLUMNS, utc_year().alias("year")), KEY)
     levels = encoding.learn_levels(sales.where(F.col("year") < first_year), FEATURE_COLUMNS)
     table = cut_lineage(encoding.assemble_features(sales, levels, NUMERIC_FEATURES, FEATURE_COLUMNS, unseen="keep").select(
-        LABEL, "features", "year"))
+        KEY, LABEL, "features", "year"), KEY)
     model, labels = classify.fit(classify.logistic_regression(50), table.where(F.col("year") < first_year), LABEL)
     scored = classify.predict(model, labels, table.where(F.col("year") >= first_year))
     return scored.groupBy("year").agg(
@@ -151,6 +151,6 @@ def cross_validate_five_folds(spark: SparkSession, tables_dir: str) -> DataFrame
 def train_saved_classifier(spark: SparkSession, tables_dir: str, model_path: str, max_iterations: int = 50) -> None:
     """Fit a logistic-regression scoring pipeline on all complete sales and save it at ``model_path``."""
     sales = complete_sales(spark, tables_dir).select(KEY, LABEL, *NUMERIC_FEATURES, *FEATURE_COLUMNS)
-    pipeline = classify.scoring_pipeline(cut_lineage(sales), LABEL, NUMERIC_FEATURES, FEATURE_COLUMNS,
+    pipeline = classify.scoring_pipeline(cut_lineage(sales, KEY), LABEL, NUMERIC_FEATURES, FEATURE_COLUMNS,
                                          classify.logistic_regression(max_iterations))
     pipeline.write().overwrite().save(model_path)

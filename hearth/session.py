@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Partitions of a materialised table at least, so that small tables are also fitted by several tasks.
+LEAST_PARTITIONS = 8
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
@@ -34,19 +37,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/hearth-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, key: str, rows_per_task: int = 250_000) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return the re-read plan.
 
     Used before iterative work (many model fits over one table) so that a lost
     executor re-reads checkpoint files instead of recomputing the whole lineage.
-    A table with fewer partitions than the cluster has cores (a small input read
-    from few files) is first spread over all cores, since every later pass of an
-    iterative fit would otherwise leave most of them idle; larger tables keep
-    their partitioning.
+    Rows are dealt out by a hash of ``key`` and ordered by it, to as many partitions as their number asks
+    for. Forests and k-means draw from partitions in order, so a fit depends neither on
+    how the input was partitioned nor on the number of cores.
     """
     checkpoint_dir(df.sparkSession)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df.checkpoint(eager=True)
-
+    parts = max(LEAST_PARTITIONS, -(-df.count() // rows_per_task))
+    return df.repartition(parts, key).sortWithinPartitions(key).checkpoint(eager=True)

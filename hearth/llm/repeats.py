@@ -48,9 +48,9 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int
         return [f[0] for f in found], [f[1].view(np.int64) for f in found]
 
     def several(df: DataFrame, key: str) -> DataFrame:
-        """Keys of more than one document, with the smallest."""
-        return df.groupBy(key).agg(F.min("repeat_id").alias("first_id"), F.max("repeat_id").alias("last_id")).where(
-            "first_id < last_id").select(F.col(key).alias("key"), "first_id")
+        """Keys of more than one document, with the smallest. They are stored, so that a join can split the rows of a common key."""
+        return stored(df.groupBy(key).agg(F.min("repeat_id").alias("first_id"), F.max("repeat_id").alias("last_id")).where(
+            "first_id < last_id").select(F.col(key).alias("key"), "first_id"), f"shared-{key}s")
 
     with shuffles_freed(spark):
         seeds = map_texts(texts, "text", {"anchors": "array<long>"}, anchors, ["repeat_id"]).select(

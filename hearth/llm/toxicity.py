@@ -1,9 +1,10 @@
 """Toxicity scores from a weighted grammar of clauses.
 
-Small finite-state machines run together over the words of a clause: one notes a target
-(a person spoken to or about), one a negation, one reported speech. Their joint state
-when an insult or a threat is read decides which pattern the clause matches, so "you are
-no idiot" and "he said 'idiot'" differ from "you idiot". Beside the listed insults, stems
+Small finite-state machines are composed into one, which runs over the words of a clause: one
+notes a target (a person spoken to or about), one a negation nearby, one reported speech. A
+negation counts where an insult or a threat is read, the others anywhere in the clause. Their states
+decide which pattern the clause matches, so "you are no idiot" and "'idiot', he said" differ
+from "you idiot". Beside the listed insults, stems
 of insults are learned from labelled documents, which covers inflected words of any
 language. A pattern's weight is learned too; a document's score adds up the patterns
 found in it and missing.
@@ -12,6 +13,8 @@ found in it and missing.
 from __future__ import annotations
 
 import math
+import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -47,30 +50,61 @@ CLAUSES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or
                 else 46 if b in b".!?;:\n" else 32 for b in range(256))
 
 
+def plain_letters(word: bytes) -> str:
+    """``word`` in lower case, without accents, typographic apostrophes and quotes."""
+    return "".join(c for c in unicodedata.normalize("NFKD", word.decode("utf-8", "replace").lower()) if c.isalnum())
+
+
 class Lexicon(dict):
     """What the machines read for a word (bytes), or None; remembers up to ``limit`` words."""
 
     def __init__(self, stems: set[bytes], limit: int = 500_000):
         super().__init__()
         self.stems, self.limit = stems, limit
-        self.listed = {word.encode(): symbol for symbol, words in LEXICON.items() for word in words.split()}
+        self.listed = {word: symbol for symbol, words in LEXICON.items() for word in words.split()}
 
     def __missing__(self, word: bytes) -> str | None:
         if len(self) >= self.limit:
             self.clear()
         insult = any((word + b" ")[:n] in self.stems for n in STEM_BYTES)
-        value = self[word] = self.listed.get(word, "insult" if insult else None)
+        value = self[word] = self.listed.get(word.decode() if word.isascii() else plain_letters(word), "insult" if insult else None)
         return value
 
 
+def noting(symbol: str) -> Callable[[int, str | None], int]:
+    """A machine in state 1 from the first ``symbol`` on."""
+    return lambda state, read: int(state or read == symbol)
+
+
+def counting_down(symbol: str, reach: int) -> Callable[[int, str | None], int]:
+    """A machine in state ``reach`` at ``symbol``, and one lower with each word after it."""
+    return lambda state, read: reach if read == symbol else max(0, state - 1)
+
+
+def composed(*machines: Callable[[int, str | None], int]) -> dict[tuple, dict[str | None, tuple]]:
+    """All ``machines`` as one: for each joint state that they can reach, the next one by what is read."""
+    start = (0,) * len(machines)
+    steps, open_states = {}, [start]
+    while open_states:
+        state = open_states.pop()
+        if state not in steps:
+            steps[state] = {read: tuple(m(s, read) for m, s in zip(machines, state)) for read in (None, *LEXICON)}
+            open_states += steps[state].values()
+    return steps
+
+
+GRAMMAR = composed(noting("target"), noting("report"), counting_down("negation", NEGATION_REACH))
+
+
 def clause_patterns(symbols: list):
     """The patterns that a clause matches, given what its words are."""
-    targeted, negated, reported = "target" in symbols, 0, False
+    state, hits = (0, 0, 0), []
     for symbol in symbols:
-        negated = NEGATION_REACH if symbol == "negation" else max(0, negated - 1)
-        reported = reported or symbol == "report"
+        state = GRAMMAR[state][symbol]
         if symbol in ("insult", "threat"):
-            yield f"{symbol}_{'reported' if reported else 'negated' if negated else 'aimed' if targeted else 'unaimed'}"
+            hits.append((symbol, state[2]))
+    for symbol, negated in hits:
+        yield f"{symbol}_{'reported' if state[1] else 'negated' if negated else 'aimed' if state[0] else 'unaimed'}"
 
 
 def with_patterns(docs: DataFrame, text_col: str, keep: list[str], stems: set[bytes] = frozenset()) -> DataFrame:

@@ -68,6 +68,9 @@ def test_clauses_decide_what_an_insult_means():
     assert of("you idiot") == ["insult_aimed"] and of("zorkish thing") == ["insult_unaimed"]
     assert of("you are not an idiot") == ["insult_negated"] and of("he said idiot") == ["insult_reported"]
     assert of("a quiet day") == []
+    assert of("you idiot he said") == ["insult_reported"]
+    assert of("tu eres estúpido") == of("“you IMBÉCIL”".lower()) == ["insult_aimed"]
+    assert of("you don’t look stupid") == ["insult_negated"] and of("ich werde dich töten") == of("te mataré") == ["threat_aimed"]
 
 
 def labelled(spark, bad):

@@ -123,8 +123,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     right = fingerprints.select(F.col("fingerprint").alias("b"), F.explode(F.array(*probes)).alias("key"))
     left, right = left.select("a", "key.*"), right.select("b", "key.*")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return (left.join(right, ["mask", "bits"]).where((F.col("a") != F.col("b")) & close)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    # two fingerprints meet both ways round or not at all, so one way is enough
+    return left.join(right, ["mask", "bits"]).where((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

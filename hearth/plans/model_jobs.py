@@ -9,15 +9,19 @@ by every fit.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.dates import utc_year
-from hearth.operators import classify, encoding, metrics, sampling, selection
+from hearth.operators import classify, encoding, estimate, metrics, sampling, selection
 from hearth.plans.common import complete_sales
 from hearth.plans.sampling_jobs import SPLIT_WEIGHTS
 from hearth.sales import CV_FOLDS, FEATURE_COLUMNS, KEY, LABEL, NUMERIC_FEATURES, SEED, SWEEP_ITERATIONS
-from hearth.session import cut_lineage
+from hearth.session import cut_lineage, scratch_path
+
+#: What a home's price is estimated from, beside the date of sale.
+PRICE_FACTORS = ["property_type", "new_property", "duration", "district", "county"]
 
 MODELS = {
     "logistic_regression": lambda: classify.logistic_regression(50),
@@ -126,6 +130,22 @@ def classifier_accuracy_by_year(spark: SparkSession, tables_dir: str, first_year
         F.avg((F.col(LABEL) == labels[0]).cast("int")).alias("majority_accuracy"))
 
 
+def classifier_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accuracy that a 50-iteration logistic regression loses without each of its features."""
+    sales = sampling.random_split(complete_sales(spark, tables_dir), SPLIT_WEIGHTS, KEY, SEED)
+    train, test = _split(cut_lineage(sales.select(KEY, LABEL, *NUMERIC_FEATURES, *FEATURE_COLUMNS, "split"), KEY))
+    return selection.accuracy_without_features(train, test, LABEL, NUMERIC_FEATURES, FEATURE_COLUMNS, lambda: classify.logistic_regression(50))
+
+
+def estimate_sale_prices(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """What each testing sale should have fetched, by a model of the training sales that is saved for later ones."""
+    sales = sampling.random_split(complete_sales(spark, tables_dir).where("price > 0"), SPLIT_WEIGHTS, KEY, SEED)
+    train, test = _split(cut_lineage(sales.select(KEY, "price", "date", *PRICE_FACTORS, "split"), KEY))
+    path = model_path or scratch_path(spark, "price-model")
+    estimate.price_model(train, "price", "date", PRICE_FACTORS).write().overwrite().save(path)
+    return PipelineModel.load(path).transform(test).select(KEY, "price", "estimated_price")
+
+
 def cross_validate_classifiers(spark: SparkSession, tables_dir: str, k: int = CV_FOLDS) -> DataFrame:
     """Per-fold hold-out accuracy of logistic regression, random forest and decision tree."""
     table = model_table(spark, tables_dir, k)

@@ -23,3 +23,8 @@ def price_paid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_paid_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly change records (add, change, delete) for the register."""
     return read_table(spark, tables_dir, "price_paid_updates")
+
+
+def price_paid_resales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale records of homes that are sold several times, a register of its own."""
+    return read_table(spark, tables_dir, "price_paid_resales")

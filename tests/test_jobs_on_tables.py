@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from hearth.plans import encoding_jobs, extract_jobs, market_jobs, preparation, quantile_jobs, sampling_jobs, update_jobs
+from hearth.plans import encoding_jobs, extract_jobs, market_jobs, preparation, property_jobs, quantile_jobs, sampling_jobs, update_jobs
 
 CASES = {
     "count_complete_sales": (preparation.count_complete_sales, preparation.COUNT_COMPLETE_SALES_SQL),
@@ -29,6 +29,9 @@ CASES = {
     "unusual_sale_prices": (market_jobs.unusual_sale_prices, market_jobs.UNUSUAL_SALE_PRICES_SQL),
     "harmonise_place_names": (market_jobs.harmonise_place_names, market_jobs.HARMONISE_PLACE_NAMES_SQL),
     "sales_version_history": (market_jobs.sales_version_history, market_jobs.SALES_VERSION_HISTORY_SQL),
+    "identify_properties": (property_jobs.identify_properties, property_jobs.IDENTIFY_PROPERTIES_SQL),
+    "fill_missing_places": (property_jobs.fill_missing_places, property_jobs.FILL_MISSING_PLACES_SQL),
+    "refresh_register": (update_jobs.refresh_register, update_jobs.REFRESH_REGISTER_SQL),
 }
 
 
@@ -47,7 +50,7 @@ def duck(data_root):
     def connect(folder):
         con = duckdb.connect()
         con.execute("SET TimeZone='UTC'")
-        for t in ("price_paid", "price_paid_lines", "price_paid_updates"):
+        for t in ("price_paid", "price_paid_lines", "price_paid_updates", "price_paid_resales"):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
         return con
     return connect

@@ -1,18 +1,9 @@
-import datetime as dt
-
 import numpy as np
 import pytest
 
+from fixtures import sale
 from hearth.plans import market_jobs, model_jobs
-from hearth.sales import SALES_COLUMNS, SALES_SCHEMA
-
-
-def sale(tid, price=100.0, date="2001-01-01", **other):
-    """A made-up sale; columns not given have plain values."""
-    values = dict(transaction_id=tid, price=price, date=dt.datetime.fromisoformat(date), postcode="AA1 1AA", property_type="D",
-                  new_property="N", duration="F", PAON="1", SAON=None, street="S", locality="L", town="T", district="D",
-                  county="C", ppd="A", record_status="A") | other
-    return tuple(values[c] for c in SALES_COLUMNS)
+from hearth.sales import SALES_SCHEMA
 
 
 @pytest.fixture()

@@ -177,21 +177,26 @@ def decoder(tokenizer: dict):
     return decode
 
 
-def encode_texts(df: DataFrame, text_col: str, tokenizer_path: str, keep: list[str]) -> DataFrame:
+def encode_texts(df: DataFrame, text_col: str, tokenizer_path: str, keep: list[str], decoded: bool = False) -> DataFrame:
     """The ``keep`` columns with ``token_ids`` (packed) and ``n_tokens`` of each whole text.
 
     Added tokens found in a text get their ids; none are put around it. A null text
     counts as an empty one: no ids. The tokenizer file is read where the job starts.
+    With ``decoded`` there is also ``decoded_text``, decoded from the ids in the same
+    pass: a task with ``decode_texts`` after this function holds two Python workers.
     """
     shared = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    workers: dict[str, Encoder] = {}
+    workers: dict = {}
 
     def compute(texts):
-        encoder = workers.get("encoder") or workers.setdefault("encoder", Encoder(shared.value))
-        ids = [encoder.encode((t or b"").decode("utf-8", "replace")) for t in texts]
-        return ids, [len(x) // 4 for x in ids]
-
-    return map_texts(df, text_col, {"token_ids": "binary", "n_tokens": "long"}, compute, keep)
+        if not workers:
+            workers.update(encoder=Encoder(shared.value), decode=decoder(shared.value) if decoded else None)
+        ids = [workers["encoder"].encode((t or b"").decode("utf-8", "replace")) for t in texts]
+        found = ids, [len(x) // 4 for x in ids]
+        return (*found, [workers["decode"](x) for x in ids]) if decoded else found
+
+    result = {"token_ids": "binary", "n_tokens": "long"} | ({"decoded_text": "string"} if decoded else {})
+    return map_texts(df, text_col, result, compute, keep)
 
 
 def decode_texts(df: DataFrame, ids_col: str, tokenizer_path: str, keep: list[str]) -> DataFrame:

@@ -69,10 +69,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's BPE token ids and of the text decoded from them."""
-    ids = bpe.encode_texts(_documents(spark, tables_dir), "text", byte_bpe_path(), ["doc_id"])
-    hashed = ids.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
-    texts = bpe.decode_texts(hashed, "token_ids", byte_bpe_path(), ["doc_id", "n_tokens", "ids_sha256"])
-    return texts.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded_text", 256).alias("decoded_sha256"))
+    texts = bpe.encode_texts(_documents(spark, tables_dir), "text", byte_bpe_path(), ["doc_id"], decoded=True)
+    return texts.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

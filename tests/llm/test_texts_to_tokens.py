@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import tokenizers
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hearth.llm import bpe, token_counts
@@ -31,6 +32,8 @@ def test_ids_texts_and_counts_match_the_library(spark):
     back = bpe.decode_texts(ids, "token_ids", PATH, ["id", "token_ids", "n_tokens"]).orderBy("id").collect()
     assert [np.frombuffer(r["token_ids"], "<u4").tolist() for r in back] == library_ids(texts)
     assert [r["decoded_text"] for r in back] == [t or "" for t in texts]
+    at_once = bpe.encode_texts(docs.withColumn("decoded_text", F.lit("x")), "text", PATH, ["id", "decoded_text"], decoded=True)
+    assert at_once.orderBy("id").collect() == [(r["id"], r["token_ids"], len(r["token_ids"]) // 4, r["decoded_text"]) for r in back]
     counts = token_counts.with_token_counts(docs, "text", PATH, ["id"], limit=20).orderBy("id").collect()
     assert [(r["n_bytes"], r["n_tokens"], r["over_limit"]) for r in counts] == [
         (len((t or "").encode()), len(i), len(i) > 20) for t, i in zip(texts, library_ids(texts))]

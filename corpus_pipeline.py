@@ -45,8 +45,8 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """
     kept, digest = without(docs.columns, ["text", "token_ids", "n_tokens", "decoded_text", "decoded_sha256", "restored"]), unused("text_sha256", docs.columns)
     digested = docs.withColumn(digest, F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256))
-    ids = bpe.encode_texts(digested, "text", byte_bpe_path(), [*kept, digest])
-    decoded = bpe.decode_texts(ids, "token_ids", byte_bpe_path(), ids.columns).withColumn("decoded_sha256", F.sha2("decoded_text", 256))
+    decoded = (bpe.encode_texts(digested, "text", byte_bpe_path(), [*kept, digest], decoded=True)
+               .withColumn("decoded_sha256", F.sha2("decoded_text", 256)))
     return decoded.select(*[column(c) for c in kept], "token_ids", "n_tokens", "decoded_sha256", (F.col("decoded_sha256") == F.col(digest)).alias("restored"))
 
 

@@ -109,3 +109,20 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
         else:
             assert after[d] == before[d]
     assert as_map(updates.read_table(spark, path))["K7"] == 5.0
+
+
+def test_small_batch_leaves_the_stored_sales_in_place(spark, scratch):
+    path = f"{scratch}/sales"
+    # Made-up register of 400 sales in one bucket.
+    updates.create_table(spark.createDataFrame([rec(f"K{i}", 1000 + i) for i in range(400)], SALES_SCHEMA), path, n_buckets=1)
+    before = set(updates.read_table(spark, path).inputFiles())
+    for month, price in ((3, 5), (3, 6), (2, 7)):
+        updates.merge_into_table(spark, path, spark.createDataFrame([rec("K7", price, "C", month), rec("K8", 0, "D", month)], UPDATES_SCHEMA))
+    table = updates.read_table(spark, path)
+    assert before < set(table.inputFiles())
+    assert as_map(table) == {f"K{i}": 1000.0 + i for i in range(400) if i != 8} | {"K7": 6.0}
+    many = [rec(f"K{i}", 1, "C", 4) for i in range(200)]
+    updates.merge_into_table(spark, path, spark.createDataFrame(many, UPDATES_SCHEMA))
+    table = updates.read_table(spark, path)
+    assert not before & set(table.inputFiles())
+    assert as_map(table) == {f"K{i}": 1.0 if i < 200 else 1000.0 + i for i in range(400)}

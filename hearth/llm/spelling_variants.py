@@ -11,9 +11,8 @@ that its budget can reach. The key takes as many letter groups as keep every nod
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -23,38 +22,28 @@ from pyspark.sql import functions as F
 from hearth.llm.texts import column
 from hearth.session import checkpoint_dir
 
-#: Letters from A to Z in any case and from U+00C0 to U+00FF, as UTF-8.
-WORD = re.compile(rb"(?:[A-Za-z]+|\xc3[\x80-\xbf])+")
+#: Letters from A to Z in any case and from U+00C0 to U+00FF.
+WORD = "[A-Za-z\u00C0-\u00FF]+"
 #: The letter groups in the order of the trie's levels; all other letters are the last group.
 LETTER_GROUPS = ("e", "a", "n", "t", "i", "h", "o", "r", "s", "d", "l", "u", "c", "m", "gj", "bp", "fv", "wk", "yqxz")
 #: The change of a count that a query may meet next, by how much of its budget it has spent: a surplus, then a deficit, then none.
 NEXT_CHANGE = np.array([1, -1, 0])
 #: Words that a node of the trie may have before one more level becomes part of the key.
 NODE_WORDS = 20_000
-#: Different words that a task counts before it hands the counts on.
-COUNTED_WORDS = 200_000
 #: Letters of candidate pairs compared at once.
 BATCH_LETTERS = 1 << 20
 
 
 def count_words(docs: DataFrame, text_col: str) -> DataFrame:
-    """``word, n``: how often each word occurs in all texts, A to Z taken as lower case."""
-    def run(batches):
-        counts = Counter()
-
-        def rows():
-            return pa.RecordBatch.from_arrays([pa.array([w.decode() for w in counts], pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(WORD.findall((text.as_py() or b"").lower()))
-                if len(counts) > COUNTED_WORDS:
-                    yield rows()
-                    counts.clear()
-        yield rows()
-
-    texts = docs.select(column(text_col).cast("binary").alias("text"))
-    return texts.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    """``word, n``: how often each word occurs in all texts, A to Z taken as lower case.
+
+    Spark finds and counts the words itself, so that texts made in Python need no second Python worker.
+    """
+    found = docs.select(F.explode(F.regexp_extract_all(column(text_col), F.lit(WORD), F.lit(0))).alias("found"))
+    # lower() would also change letters such as É, so it is only for words of A to Z, whose letters are one byte each
+    plain = F.octet_length("found") == F.char_length("found")
+    word = F.when(plain, F.lower("found")).otherwise(F.translate("found", ascii_uppercase, ascii_lowercase))
+    return found.groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def letter_counts(word):

@@ -64,3 +64,9 @@ def test_variants_match_brute_force(spark):
 def test_split_nodes_find_the_same(spark, monkeypatch):
     monkeypatch.setattr(variants, "NODE_WORDS", 60)
     compared(spark, list(texts(random.Random(8)))[:30], min_letters=3, min_count=1, ratio=1.5)
+
+
+def test_words_are_counted_without_python_workers(spark):
+    counts = variants.count_words(spark.createDataFrame([("Été ÉTÉ été tea Tea",)], "text string"), "text")
+    assert {r["word"]: r["n"] for r in counts.collect()} == {"Été": 1, "ÉtÉ": 1, "été": 1, "tea": 2}
+    assert "Python" not in counts._jdf.queryExecution().toString() and "InArrow" not in counts._jdf.queryExecution().toString()

@@ -11,8 +11,6 @@ smallest document before they are shuffled, and no pairs of documents are formed
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +32,14 @@ def candidate_windows(hashes: np.ndarray, shared: np.ndarray, min_words: int) ->
     return starts, gram_hashes(hashes, min_words)[starts]
 
 
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of ``text`` start and end; the same words as ``text.split()`` gives."""
+    letters = np.frombuffer(b" " + text + b" ", np.uint8)
+    inside = (letters != 32) & ((letters < 9) | (letters > 13))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
 def repeated_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     """``repeat_id, repeat_text, starts``: by document id and text hash, where windows start that a smaller id has."""
     spark, hashes = docs.sparkSession, WordHashes()
@@ -53,7 +59,8 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int
             "first_id < last_id").select(F.col(key).alias("key"), "first_id"), f"shared-{key}s")
 
     with shuffles_freed(spark):
-        seeds = map_texts(texts, "text", {"anchors": "array<long>"}, anchors, ["repeat_id"]).select(
+        # stored, since both sides of the join below read them and hashing every word again costs more than reading
+        seeds = stored(map_texts(texts, "text", {"anchors": "array<long>"}, anchors, ["repeat_id"]), "seeds").select(
             "repeat_id", F.explode("anchors").alias("anchor"))
         shared = stored(seeds.join(several(seeds, "anchor"), F.col("anchor") == F.col("key")).groupBy("repeat_id").agg(
             F.collect_list("anchor").alias("shared")), "anchors")
@@ -86,16 +93,16 @@ def cut_repeats(docs: DataFrame, id_col: str, text_col: str, keep: list[str], mi
                 removed.append(0)
                 kept.append(None)
                 continue
-            n, gone = len(text.split()), 0
+            (first_at, end_at), gone = word_spans(text), 0
             if places:
-                places, spans, parts, at = sorted(places), [m.span() for m in re.finditer(rb"[^ \t-\r]+", text)], [], 0
+                places, parts, at = sorted(places), [], 0
                 breaks = [0, *(i for i in range(1, len(places)) if places[i] > places[i - 1] + min_words), len(places)]
                 for a, b in zip(breaks, breaks[1:]):
                     first, last = places[a], places[b - 1] + min_words - 1
-                    parts.append(text[at:spans[first][0]])
-                    at, gone = spans[last][1], gone + last - first + 1
+                    parts.append(text[at:first_at[first]])
+                    at, gone = end_at[last], gone + last - first + 1
                 text = b"".join([*parts, text[at:]])
-            counts.append(n)
+            counts.append(len(first_at))
             removed.append(gone)
             kept.append(text.decode("utf-8", "replace"))
         return counts, removed, kept

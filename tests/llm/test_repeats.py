@@ -2,6 +2,7 @@
 
 import random
 
+from hearth.llm import repeats
 from hearth.llm.repeats import cut_repeats
 
 
@@ -38,3 +39,16 @@ def test_cuts_match_brute_force(spark):
     assert sorted(((r["doc_id"], r["n_words"], " ".join((r["kept_text"] or "").split())) for r in got), key=str) == plain_cut(rows, 13)
     assert all(r["n_removed"] == r["n_words"] - len((r["kept_text"] or "").split()) for r in got)
     assert cut_repeats(docs.limit(0), "doc_id", "text", ["doc_id"]).count() == 0
+
+
+def test_joins_of_anchors_do_not_hash_the_texts_again(spark, monkeypatch):
+    plans, store = {}, repeats.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(repeats, "stored", noted)
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(20))) for i in range(3)], "doc_id long, text string")
+    assert sum(r["n_removed"] for r in cut_repeats(docs, "doc_id", "text", ["doc_id"]).collect()) == 40
+    assert not [name for name in ("shared-anchors", "anchors") if "MapInArrow" in plans[name]]

@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.texts import WordHashes, column, gram_hashes, map_texts, running_least, shuffles_freed, stored, unused
+from hearth.llm.texts import WordHashes, column, gram_hashes, map_texts, running_least, stored, unused
+from hearth.session import shuffles_freed
 
 
 def anchors_of_windows(hashes: np.ndarray, min_words: int) -> np.ndarray:

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from hearth.operators.frames import union_all
 from hearth.sales import KEY, SALES_COLUMNS, SALES_SCHEMA, VALID_STATUSES
+from hearth.session import shuffles_freed
 
 BATCH = "batch_month"
 APPLIED = "_batch_month"
@@ -104,9 +105,10 @@ def _write_buckets(rows: DataFrame, path: str, n_buckets: int) -> tuple[str, dic
     folder = f"data-{uuid.uuid4().hex[:12]}"
     rows = rows.select(*STORED_SCHEMA.names)
     rows = rows if n_buckets <= FEW_BUCKETS else rows.hint("rebalance", BUCKET)
-    rows.write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
-    written = rows.sparkSession.read.schema(STORED_SCHEMA).parquet(f"{path}/{folder}")
-    return folder, {r[BUCKET]: r["count"] for r in written.groupBy(BUCKET).count().collect()}
+    with shuffles_freed(rows.sparkSession):
+        rows.write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
+        written = rows.sparkSession.read.schema(STORED_SCHEMA).parquet(f"{path}/{folder}")
+        return folder, {r[BUCKET]: r["count"] for r in written.groupBy(BUCKET).count().collect()}
 
 
 def _read_folders(spark: SparkSession, path: str, entries: Sequence[Row]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Source: a landing folder receiving one Parquet file of extract lines
 (``file_name, line_no, line, landed_at``) per landed CSV extract. Files are
-taken in arrival order, ``files_per_trigger`` at a time.
+taken in arrival order, ``files_per_trigger`` at a time or, without that, as many as
+make up a micro-batch of ``BATCH_SIZE``.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hearth.functions.dates import utc_month
 from hearth.operators.cleaning import drop_incomplete
@@ -18,10 +20,19 @@ from hearth.operators.extracts import parse_lines, split_rejects
 from hearth.sales import LINES_SCHEMA, REQUIRED_COLUMNS
 
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Extract lines as a stream, one or a few landed files per micro-batch."""
-    return (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing_dir))
+#: Bytes of Parquet that a micro-batch takes, if no number of files is given. Each one has a fixed cost, so small files are taken together.
+BATCH_SIZE = 1024 * 1024 * 1024
+
+
+def landed_files(spark: SparkSession, schema: StructType, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files of a landing folder as a stream, in arrival order."""
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(landing_dir)
+
+
+def line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Extract lines as a stream."""
+    return landed_files(spark, LINES_SCHEMA, landing_dir, files_per_trigger)
 
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, path: str | None = None,
@@ -42,7 +53,7 @@ def _start_report(report: DataFrame, checkpoint: str, available_now: bool, path:
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
-                 files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                 files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append typed records of every landed line to the Parquet table at ``table_path``.
 
     The file sink records committed batches, so a restart neither loses nor
@@ -53,14 +64,14 @@ def start_ingest(spark: SparkSession, landing_dir: str, table_path: str, checkpo
 
 
 def start_quarantine(spark: SparkSession, landing_dir: str, quarantine_path: str, checkpoint: str,
-                     files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                     files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append lines that fail to parse cleanly, with their reason, to the quarantine table."""
     rejects, _passed = split_rejects(line_stream(spark, landing_dir, files_per_trigger))
     return _start(rejects, checkpoint, available_now, quarantine_path)
 
 
 def start_complete_count(spark: SparkSession, landing_dir: str, count_path: str, checkpoint: str,
-                         files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                         files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep ``n_rows``, the running count of complete records, in a one-row table.
 
     The count is streaming state in the checkpoint; after each micro-batch the
@@ -72,7 +83,7 @@ def start_complete_count(spark: SparkSession, landing_dir: str, count_path: str,
 
 
 def start_monthly_prices(spark: SparkSession, landing_dir: str, report_path: str, checkpoint: str,
-                         files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                         files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep ``county, month, n_sales, mean_price`` of the complete records up to date.
 
     Records change their month however late they land, so there is no watermark. A line that
@@ -88,7 +99,7 @@ def start_monthly_prices(spark: SparkSession, landing_dir: str, report_path: str
 
 
 def start_scoring(spark: SparkSession, landing_dir: str, model_path: str, output_path: str, checkpoint: str,
-                  files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                  files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Score complete records of newly landed lines with a saved property-type classifier.
 
     Appends ``file_name, line_no, transaction_id, property_type, predicted_label``.

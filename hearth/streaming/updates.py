@@ -7,16 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearth.operators.updates import merge_into_table
 from hearth.sales import UPDATES_SCHEMA
+from hearth.streaming.extracts import landed_files
 
 
-def update_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def update_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Change records as a stream, in arrival order."""
-    return (spark.readStream.schema(UPDATES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing_dir))
+    return landed_files(spark, UPDATES_SCHEMA, landing_dir, files_per_trigger)
 
 
 def start_apply_updates(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str,
-                        files_per_trigger: int = 1,
+                        files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Merge each arriving micro-batch of change records into the table at ``table_path``.
 

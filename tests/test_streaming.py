@@ -81,3 +81,15 @@ def test_monthly_prices_count_lines_once_however_late(spark, scratch):
         sx.start_monthly_prices(spark, landing, out, ck).awaitTermination()
     got = {(r["county"], r["month"].isoformat()[:10]): (r["n_sales"], r["mean_price"]) for r in spark.read.parquet(out).collect()}
     assert got == {("SHIRE", "1995-03-01"): (2, 200000.0), ("SHIRE", "1995-04-01"): (1, 60000.0), ("VALE", "1995-05-01"): (2, 1000000.5)}
+
+
+def test_small_files_are_taken_together(spark, scratch):
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/typed", f"{scratch}/ck"
+    os.makedirs(landing)
+    for name in ("f1", "f2", "f3"):
+        land(lines_frame(spark, CSV_LINES, f"{name}.csv"), landing, name)
+    batches = lambda folder: len([f for f in os.listdir(f"{folder}/commits") if f.isdigit()])
+    sx.start_ingest(spark, landing, table, ck).awaitTermination()
+    assert (batches(ck), spark.read.parquet(table).count()) == (1, 3 * len(CSV_LINES))
+    sx.start_ingest(spark, landing, table + "2", ck + "2", files_per_trigger=1).awaitTermination()
+    assert (batches(ck + "2"), spark.read.parquet(table + "2").count()) == (3, 3 * len(CSV_LINES))

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +127,14 @@ def test_small_batch_leaves_the_stored_sales_in_place(spark, scratch):
     table = updates.read_table(spark, path)
     assert not before & set(table.inputFiles())
     assert as_map(table) == {f"K{i}": 1.0 if i < 200 else 1000.0 + i for i in range(400)}
+
+
+def test_storing_a_table_leaves_no_shuffle_files(spark, scratch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    before = shuffled()
+    updates.create_table(base(spark), f"{scratch}/sales", n_buckets=4)
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before

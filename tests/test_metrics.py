@@ -1,6 +1,7 @@
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer
+from pyspark.sql import functions as F
 
 from hearth.operators import metrics
 
@@ -22,7 +23,6 @@ def test_metrics_match_spark_evaluator(spark):
     idx = StringIndexer(inputCols=["label"], outputCols=["l"]).fit(scored)
     labels = idx.labelsArray[0]
     numeric = idx.transform(scored)
-    from pyspark.sql import functions as F
     mapping = F.create_map(*[x for i, v in enumerate(labels) for x in (F.lit(v), F.lit(float(i)))])
     numeric = numeric.withColumn("p", F.coalesce(mapping[F.col("prediction")], F.lit(99.0)))
     for name in ("accuracy", "weightedPrecision", "weightedRecall", "weightedFMeasure"):
@@ -74,3 +74,16 @@ def test_metrics_match_brute_force_on_random_pairs(spark):
         want = brute_metrics(pairs)
         got = (m["accuracy"], m["weighted_precision"], m["weighted_recall"], m["weighted_f_measure"])
         assert got == pytest.approx(want, abs=1e-12)
+
+
+def test_predictions_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def guess(label):
+        made.add(1)
+        return "a" if label < "c" else label
+
+    scored = spark.createDataFrame([("a",), ("b",), ("c",), ("c",)], "label string").withColumn("prediction", guess("label"))
+    row = metrics.classification_metrics(scored).first()
+    assert row["accuracy"] == row["weighted_recall"] == 0.75 and row["weighted_precision"] == 0.625 and made.value == 4
